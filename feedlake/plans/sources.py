@@ -134,3 +134,28 @@ SILENT_SOURCES_SQL = "WITH " + ARTICLE_ROWS_SQL + """
 SELECT s.source_id, s.source, (SELECT count(*) FROM checked c WHERE c.source_id = s.source_id)
 FROM feed_sources s
 WHERE s.active AND NOT EXISTS (SELECT 1 FROM articles a WHERE a.source_id = s.source_id)"""
+
+
+def fetch_feeds(spark: SparkSession, tables_dir: str, transport=None, key_env: str | None = "FEED_API_KEY",
+                on_error: str = "record") -> DataFrame:
+    """GET every active source's request URL on the executors: status, trimmed body or error."""
+    from feedlake.sources import http
+
+    key = http.env_key(key_env) if key_env else None
+    return http.fetch(build_requests(spark, tables_dir), transport or http.urllib_transport, key_provider=key,
+                      on_error=on_error, concurrency=spark.sparkContext.defaultParallelism)
+
+
+def fetch_feed_bodies(spark: SparkSession, tables_dir: str, out_path: str | None = None, transport=None,
+                      key_env: str | None = "FEED_API_KEY") -> DataFrame:
+    """Fetch every active source once and store the raw bodies for later parsing.
+
+    The fetch runs exactly once: its result is written to ``out_path`` (a fresh
+    shared folder by default) and every later read, parse or count reads that
+    copy, so showing and saving can never see two different fetches.
+    """
+    from feedlake.workspace import run_dir
+
+    path = out_path or run_dir(spark, "fetched_bodies")
+    fetch_feeds(spark, tables_dir, transport, key_env).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -186,20 +186,21 @@ def load_batches_in_order(spark: SparkSession, tables_dir: str, target: str | No
     rest = [c for c in arts.columns if c not in FETCH_ORDER and c not in ("url", "day")]
     per_day = arts.groupBy("day", "url").agg(
         F.count(F.lit(1)).alias("_n"), F.min(F.struct(*FETCH_ORDER, *rest)).alias("_r")).checkpoint(eager=True)
-    days = [r["day"] for r in per_day.select("day").distinct().orderBy("day").collect()]
+    # one small row per day: the day list and each day's article count (bounded by the number of days)
+    day_articles = {r["day"]: r["n"] for r in per_day.groupBy("day").agg(F.sum("_n").alias("n")).collect()}
     try:
         done = {r["day"] for r in spark.read.parquet(log).select("day").collect()}
     except AnalysisException:  # no progress log yet: nothing committed
         done = set()
-    for day in days:
+    stored = spark.table(name).count()
+    for day in sorted(day_articles):
         if day in done:
             continue
-        batch = per_day.filter(F.col("day") == F.lit(day))
-        articles = batch.agg(F.sum("_n")).first()[0]
-        added = append_new_rows(spark, name, batch.select("url", "_r.*"))
-        stored = spark.table(name).count()
-        spark.createDataFrame([(day, articles, added, stored)], "day date, articles long, added long, stored long") \
-            .write.mode("append").parquet(log)
+        batch = per_day.filter(F.col("day") == F.lit(day)).select("url", "_r.*")
+        added = append_new_rows(spark, name, batch)
+        stored += added
+        spark.createDataFrame([(day, day_articles[day], added, stored)],
+                              "day date, articles long, added long, stored long").write.mode("append").parquet(log)
     return spark.read.parquet(log)
 
 
