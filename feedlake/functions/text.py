@@ -19,16 +19,23 @@ RESPONSE_TEMPLATE = "Response:\n  Status: %s\n  Source: %s\n  Articles: %s"
 
 
 def contains(text: Column, keyword) -> Column:
-    """Case-sensitive literal substring test; NULL text never matches."""
+    """Case-sensitive literal substring test; NULL text gives NULL, which filters treat as false.
+
+    Left bare (no ``coalesce``) so that a filter on a stored column reaches the
+    Parquet scan as a pushed ``StringContains`` predicate.
+    """
     kw = keyword if isinstance(keyword, Column) else F.lit(keyword)
-    return F.coalesce(text.contains(kw), F.lit(False))
+    return text.contains(kw)
 
 
 def mentions(keyword, columns: Sequence[str] = ("title", "description")) -> Column:
-    """True when any of ``columns`` contains ``keyword`` (a NULL field hides nothing)."""
+    """True when any of ``columns`` contains ``keyword`` (a NULL field hides nothing).
+
+    Never NULL: safe to store or negate, not only to filter on.
+    """
     cond = F.lit(False)
     for c in columns:
-        cond = cond | contains(F.col(c), keyword)
+        cond = cond | F.coalesce(contains(F.col(c), keyword), F.lit(False))
     return cond
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.schemas import FEED_FLAGS
@@ -51,9 +51,8 @@ def apply_updates(flags: DataFrame, updates: DataFrame) -> DataFrame:
 MAX_HISTORY = 10_000
 
 
-def keyword_as_of(articles: DataFrame, time_col: str, flags: DataFrame, updates: DataFrame,
-                  key: str = FILTER_KEY) -> DataFrame:
-    """Attach ``keyword``, the setting in force at each row's ``time_col``.
+def keyword_at(t: Column, flags: DataFrame, updates: DataFrame, key: str = FILTER_KEY) -> Column:
+    """The setting of ``key`` in force at time ``t``, as a column expression.
 
     The history of one key is a settings log, not data: it is counted, checked
     against :data:`MAX_HISTORY`, read once and embedded into the plan as a sorted
@@ -69,10 +68,9 @@ def keyword_as_of(articles: DataFrame, time_col: str, flags: DataFrame, updates:
     history = sorted((r["at"], r["change_id"], r["value"]) for r in changes.collect())
     base = F.lit(lookup_value(flags, key)).cast("string")
     if not history:
-        return articles.withColumn("keyword", base)
+        return base
     log = F.array(*[F.struct(F.lit(at).cast("long").alias("at"), F.lit(v).cast("string").alias("value"))
                     for at, _, v in history])
-    t = F.unix_micros(F.col(time_col))
-    applied = F.filter(log, lambda c: c["at"] <= t)
-    keyword = F.when(F.size(applied) > 0, F.element_at(applied, -1)["value"]).otherwise(base)
-    return articles.withColumn("keyword", keyword)
+    at = F.unix_micros(t)
+    applied = F.filter(log, lambda c: c["at"] <= at)
+    return F.when(F.size(applied) > 0, F.element_at(applied, -1)["value"]).otherwise(base)

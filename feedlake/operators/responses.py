@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions import json as J
@@ -28,8 +28,12 @@ def classify_bodies(responses: DataFrame) -> DataFrame:
     parsed exactly once.
     """
     body = F.col("body")
+    # The parse is produced by a one-element explode (a Generate): the optimizer cannot
+    # push filters on the results below it, so it never copies the parse into a filter
+    # condition or below the repartition that spreads the bodies, and each body is
+    # parsed exactly once, in parallel.
     staged = (
-        responses.withColumn("_w", J.wrapped_body(body))
+        responses.select("*", F.explode(F.array(J.wrapped_body(body))).alias("_w"))
         .withColumn("_json", F.coalesce(J.single_value(F.col("_w")).isNotNull(), F.lit(False)))
         .withColumn("_v", F.variant_get(F.col("_w"), "$[0]", "variant"))
         .drop("_w")
@@ -93,10 +97,20 @@ def explode_articles(classified: DataFrame, keep: Sequence[str] = ("response_id"
 
 
 def article_rows(responses: DataFrame, keep: Sequence[str] = ("response_id", "source_id"),
-                 fields: Sequence[str] = FEED_ARTICLE_FIELDS) -> DataFrame:
-    """Article rows of every distinct fetch, with the requested fetch and article columns."""
+                 fields: Sequence[str] = FEED_ARTICLE_FIELDS, where: Column | None = None,
+                 dedupe: bool = True) -> DataFrame:
+    """Article rows of every distinct fetch, with the requested fetch and article columns.
+
+    ``where`` filters articles *before* redelivered copies are removed (exact,
+    because copies are identical), so the copy-removing shuffle only carries rows
+    that survive. ``dedupe=False`` skips copy removal for callers whose result
+    cannot change under repeated rows (distinct counts, min/max per key).
+    """
     keep = list(dict.fromkeys(["response_id", *keep]))
-    return explode_articles(classify_bodies(responses), keep, fields).dropDuplicates(["response_id", "position"])
+    rows = explode_articles(classify_bodies(responses), keep, fields)
+    if where is not None:
+        rows = rows.filter(where)
+    return rows.dropDuplicates(["response_id", "position"]) if dedupe else rows
 
 
 def distinct_fetches(responses: DataFrame, columns: Sequence[str]) -> DataFrame:

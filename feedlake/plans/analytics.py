@@ -42,7 +42,8 @@ winners AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER B
 def keyword_hits_by_source(spark: SparkSession, tables_dir: str,
                            keywords: Sequence[str] = ("health", "bear", "clinic")) -> DataFrame:
     """Per source and keyword: article rows mentioning it and distinct urls among them."""
-    arts = feed_articles(spark, tables_dir, fields=("title", "description", "url"))
+    arts = feed_articles(spark, tables_dir, fields=("title", "description", "url"),
+                         where=X.mentions_any(list(keywords)))
     kws = F.array(*[F.lit(k) for k in keywords])
     hit = F.filter(kws, lambda k: X.contains(F.col("title"), k) | X.contains(F.col("description"), k))
     return arts.select("source_id", "url", F.explode(hit).alias("keyword")).groupBy("source_id", "keyword").agg(
@@ -57,7 +58,7 @@ WHERE contains(title, k) OR contains(description, k) GROUP BY source_id, k"""
 
 def _winners_with_ts(spark: SparkSession, tables_dir: str) -> DataFrame:
     arts = feed_articles(spark, tables_dir, keep=("response_id", "source_id", "fetched_at"),
-                         fields=("url", "publishedAt"))
+                         fields=("url", "publishedAt"), dedupe=False)
     return first_per_url(arts).withColumn("published_ts", parse_instant(F.col("publishedAt")))
 
 
@@ -88,13 +89,14 @@ SELECT source_id, CAST(({PUBLISHED_TS_SQL_EXPR}) AS DATE) AS day, count(*) FROM
 
 def approx_distinct_urls_by_source(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct urls per source (relative std. error ``rsd``)."""
-    arts = feed_articles(spark, tables_dir, fields=("url",))
+    arts = feed_articles(spark, tables_dir, fields=("url",), dedupe=False)
     return arts.groupBy("source_id").agg(F.approx_count_distinct("url", rsd).cast("double").alias("approx_urls"))
 
 
 def approx_article_age_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Median and upper quantiles of article age at fetch time per source (rank error 1/accuracy)."""
-    arts = feed_articles(spark, tables_dir, keep=("response_id", "source_id", "fetched_at"), fields=("publishedAt",))
+    arts = feed_articles(spark, tables_dir, keep=("response_id", "source_id", "fetched_at"), fields=("publishedAt",),
+                         where=parse_instant(F.col("publishedAt")).isNotNull())
     ages = arts.select("source_id", seconds_between(F.col("fetched_at"), parse_instant(F.col("publishedAt")))
                        .alias("age_s")).filter(F.col("age_s").isNotNull())
     q = F.percentile_approx("age_s", [0.5, 0.9, 0.99], accuracy)
@@ -110,7 +112,7 @@ def heavy_hitter_authors(spark: SparkSession, tables_dir: str, support: float =
 
 def top_authors_by_source(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Per source, the ``k`` authors with the most distinct urls (ties by author)."""
-    arts = feed_articles(spark, tables_dir, fields=("author", "url"))
+    arts = feed_articles(spark, tables_dir, fields=("author", "url"), dedupe=False)
     per = arts.groupBy("source_id", "author").agg(F.count_distinct("url").alias("urls"))
     w = Window.partitionBy("source_id").orderBy(F.desc("urls"), F.asc("author"))
     return per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
@@ -158,7 +160,7 @@ def source_url_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     distinct source set (weighted by its url count), never per url, so the work
     grows with the number of distinct syndication patterns, not with the urls.
     """
-    arts = feed_articles(spark, tables_dir, fields=("url",))
+    arts = feed_articles(spark, tables_dir, fields=("url",), dedupe=False)
     pairs = arts.select("source_id", "url").distinct()
     sizes = pairs.groupBy("source_id").agg(F.count(F.lit(1)).alias("n"))
     sets = pairs.groupBy("url").agg(F.array_sort(F.collect_set("source_id")).alias("s")).filter(F.size("s") >= 2)
@@ -186,10 +188,11 @@ FROM sh JOIN n na ON na.source_id = a JOIN n nb ON nb.source_id = b"""
 
 def late_arrivals(spark: SparkSession, tables_dir: str, threshold_s: int = 3600) -> DataFrame:
     """Fetches that landed more than ``threshold_s`` seconds after they ran."""
-    f = R.distinct_fetches(responses(spark, tables_dir), ["source_id", "fetched_at", "received_at"])
     lag = seconds_between(F.col("received_at"), F.col("fetched_at"))
-    return f.filter(lag > threshold_s).select("response_id", "source_id", "fetched_at", "received_at",
-                                              F.floor(lag).cast("long").alias("lag_s"))
+    # copies are identical, so filtering before removing them is exact and shrinks the shuffle
+    late = responses(spark, tables_dir, parse=False).filter(lag > threshold_s)
+    return R.distinct_fetches(late, ["source_id", "fetched_at", "received_at"]).select(
+        "response_id", "source_id", "fetched_at", "received_at", F.floor(lag).cast("long").alias("lag_s"))
 
 
 LATE_ARRIVALS_SQL = """
@@ -221,7 +224,7 @@ def consecutive_gaps(events: DataFrame, key: str, ts: str, tiebreak: str, bucket
 
 def source_fetch_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source with two or more fetches: the longest pause between consecutive fetches."""
-    f = R.distinct_fetches(responses(spark, tables_dir), ["source_id", "fetched_at"])
+    f = R.distinct_fetches(responses(spark, tables_dir, parse=False), ["source_id", "fetched_at"])
     gaps = consecutive_gaps(f, "source_id", "fetched_at", "response_id")
     longest = gaps.groupBy("source_id").agg(F.min(F.struct((-F.col("gap_us")).alias("g"), "gap_start")).alias("_m"))
     counts = f.groupBy("source_id").agg(F.count(F.lit(1)).alias("fetches"))
@@ -243,7 +246,8 @@ FROM m WHERE mg IS NOT NULL"""
 
 def article_lifetime_in_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per url: first and last fetch time, fetches containing it and sources delivering it."""
-    arts = feed_articles(spark, tables_dir, keep=("response_id", "source_id", "fetched_at"), fields=("url",))
+    arts = feed_articles(spark, tables_dir, keep=("response_id", "source_id", "fetched_at"), fields=("url",),
+                         dedupe=False)
     return arts.groupBy("url").agg(
         F.min("fetched_at").alias("first_fetched"), F.max("fetched_at").alias("last_fetched"),
         F.count_distinct("response_id").alias("fetches"), F.count_distinct("source_id").alias("sources"))
@@ -256,7 +260,7 @@ FROM articles GROUP BY url"""
 
 def title_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Urls whose title changed between fetches: distinct titles, first and last title."""
-    arts = feed_articles(spark, tables_dir, keep=("response_id", "fetched_at"), fields=("url", "title"))
+    arts = feed_articles(spark, tables_dir, keep=("response_id", "fetched_at"), fields=("url", "title"), dedupe=False)
     g = arts.groupBy("url").agg(
         F.count_distinct("title").alias("n_titles"),
         F.min(F.struct(*FETCH_ORDER, "title")).alias("_f"), F.max(F.struct(*FETCH_ORDER, "title")).alias("_l"))
@@ -272,7 +276,7 @@ FROM articles GROUP BY url HAVING count(DISTINCT title) >= 2"""
 
 def top_title_terms_daily(spark: SparkSession, tables_dir: str, k: int = 10, min_length: int = 4) -> DataFrame:
     """Per UTC day, the ``k`` most frequent title words among urls first fetched that day."""
-    arts = feed_articles(spark, tables_dir, keep=("response_id", "fetched_at"), fields=("url", "title"))
+    arts = feed_articles(spark, tables_dir, keep=("response_id", "fetched_at"), fields=("url", "title"), dedupe=False)
     firsts = first_per_url(arts).select(F.to_date("fetched_at").alias("day"), "title")
     ws = firsts.select("day", F.explode(X.words(F.col("title"))).alias("word")).filter(
         F.length("word") >= min_length)

@@ -18,14 +18,19 @@ from feedlake.operators import responses as R
 from feedlake.sources.tables import read_table
 
 
-def responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_responses", spread=True)
+def responses(spark: SparkSession, tables_dir: str, parse: bool = True) -> DataFrame:
+    """The fetch log; ``parse=True`` spreads a small single-split table over all cores for parsing."""
+    return read_table(spark, tables_dir, "feed_responses", spread=parse)
 
 
 def feed_articles(spark: SparkSession, tables_dir: str, keep: Sequence[str] = ("response_id", "source_id"),
-                  fields: Sequence[str] = ("author", "title", "description", "url", "urlToImage", "publishedAt")):
-    """Article rows of every distinct valid fetch, with only the columns asked for."""
-    return R.article_rows(responses(spark, tables_dir), keep, fields)
+                  fields: Sequence[str] = ("author", "title", "description", "url", "urlToImage", "publishedAt"),
+                  where=None, dedupe: bool = True):
+    """Article rows of every distinct valid fetch, with only the columns asked for.
+
+    See :func:`feedlake.operators.responses.article_rows` for ``where`` and ``dedupe``.
+    """
+    return R.article_rows(responses(spark, tables_dir), keep, fields, where, dedupe)
 
 
 # ---------------------------------------------------------------------------
@@ -193,8 +198,9 @@ SELECT response_id, position, {ARTICLE_BLOCK_SQL_EXPR} FROM articles"""
 
 def filter_feed_titles(spark: SparkSession, tables_dir: str, keyword: str = "health") -> DataFrame:
     """Title and description of articles whose title contains ``keyword``."""
-    arts = feed_articles(spark, tables_dir, keep=("response_id",), fields=("title", "description"))
-    return arts.filter(X.contains(F.col("title"), keyword)).select("response_id", "position", "title", "description")
+    arts = feed_articles(spark, tables_dir, keep=("response_id",), fields=("title", "description"),
+                         where=X.contains(F.col("title"), keyword))
+    return arts.select("response_id", "position", "title", "description")
 
 
 FILTER_FEED_TITLES_SQL = "WITH " + ARTICLE_ROWS_SQL + """
@@ -203,8 +209,9 @@ SELECT response_id, position, title, description FROM articles WHERE contains(ti
 
 def filter_keyword(spark: SparkSession, tables_dir: str, keywords: Sequence[str] = ("health", "bear")) -> DataFrame:
     """Articles whose title or description contains any of ``keywords``."""
-    arts = feed_articles(spark, tables_dir, keep=("response_id",), fields=("title", "description"))
-    return arts.filter(X.mentions_any(list(keywords))).select("response_id", "position", "title", "description")
+    arts = feed_articles(spark, tables_dir, keep=("response_id",), fields=("title", "description"),
+                         where=X.mentions_any(list(keywords)))
+    return arts.select("response_id", "position", "title", "description")
 
 
 FILTER_KEYWORD_SQL = "WITH " + ARTICLE_ROWS_SQL + """
@@ -216,11 +223,11 @@ WHERE coalesce(contains(title, 'health'), false) OR coalesce(contains(descriptio
 def filter_time_range(spark: SparkSession, tables_dir: str, start: str = "2026-03-01T00:00:00Z",
                       end: str = "2026-03-08T00:00:00Z") -> DataFrame:
     """Articles published in ``[start, end)``; unreadable publication times never pass."""
-    arts = feed_articles(spark, tables_dir, keep=("response_id",), fields=("title", "publishedAt"))
     ts = parse_instant(F.col("publishedAt"))
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
-    return arts.select("response_id", "position", ts.alias("published_ts"), "title").filter(
-        (F.col("published_ts") >= lo) & (F.col("published_ts") < hi))
+    arts = feed_articles(spark, tables_dir, keep=("response_id",), fields=("title", "publishedAt"),
+                         where=(ts >= lo) & (ts < hi))
+    return arts.select("response_id", "position", ts.alias("published_ts"), "title")
 
 
 FILTER_TIME_RANGE_SQL = "WITH " + ARTICLE_ROWS_SQL + f""",

@@ -102,7 +102,8 @@ FROM once GROUP BY ALL HAVING count(DISTINCT file_name) >= 2"""
 def _export(spark: SparkSession, rows: DataFrame, keys: list[str], delimiter: str, out_dir: str | None,
             name: str) -> DataFrame:
     """Write exportable lines as text files and the rest to a reject folder; report both."""
-    rendered = rows.select(*keys, *LINE_ARTICLE_FIELDS, D.line_of(delimiter).alias("line"))
+    # computed once and reused by both outputs and the report
+    rendered = rows.select(*keys, *LINE_ARTICLE_FIELDS, D.line_of(delimiter).alias("line")).checkpoint(eager=True)
     report = rendered.select(*keys, "line", F.col("line").isNotNull().alias("exported"))
     target = out_dir or run_dir(spark, name)
     rendered.filter(F.col("line").isNotNull()).select("line").write.mode("errorifexists").text(f"{target}/lines")

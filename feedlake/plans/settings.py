@@ -67,8 +67,9 @@ def filter_by_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     keyword = FL.lookup_value(seed_flags(spark, tables_dir), FL.FILTER_KEY)
     if keyword is None:
         return feed_articles(spark, tables_dir)
-    arts = feed_articles(spark, tables_dir, keep=("response_id",), fields=("title", "description"))
-    return arts.filter(X.mentions(keyword)).select("response_id", "position", "title", "description")
+    arts = feed_articles(spark, tables_dir, keep=("response_id",), fields=("title", "description"),
+                         where=X.mentions(keyword))
+    return arts.select("response_id", "position", "title", "description")
 
 
 FILTER_BY_FLAG_SQL = "WITH " + ARTICLE_ROWS_SQL + """,
@@ -79,12 +80,12 @@ WHERE coalesce(contains(title, kw.k), false) OR coalesce(contains(description, k
 
 def filter_by_flag_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles filtered by the keyword that was in force when their fetch ran."""
-    arts = feed_articles(spark, tables_dir, keep=("response_id", "fetched_at"), fields=("title", "description"))
     flags = seed_flags(spark, tables_dir)
     updates = spark.read.parquet(table_path(tables_dir, "flag_updates"))
-    tagged = FL.keyword_as_of(arts, "fetched_at", flags, updates)
-    passes = F.col("keyword").isNull() | X.mentions(F.col("keyword"))
-    return tagged.filter(passes).select("response_id", "position", "keyword", "title", "description")
+    keyword = FL.keyword_at(F.col("fetched_at"), flags, updates)
+    arts = feed_articles(spark, tables_dir, keep=("response_id", "fetched_at"), fields=("title", "description"),
+                         where=keyword.isNull() | X.mentions(keyword))
+    return arts.select("response_id", "position", keyword.alias("keyword"), "title", "description")
 
 
 FILTER_BY_FLAG_AS_OF_SQL = "WITH " + ARTICLE_ROWS_SQL + """,
@@ -111,8 +112,8 @@ def store_filtered_articles(spark: SparkSession, tables_dir: str, target: str |
     name = target or unique_name("filtered_articles")
     flags = open_settings(spark, settings_path or table_path(tables_dir, "feed_flags"))
     keyword = FL.lookup_value(flags, FL.FILTER_KEY)
-    arts = feed_articles(spark, tables_dir, keep=("response_id",), fields=("title", "description"))
-    matched = arts if keyword is None else arts.filter(X.mentions(keyword))
+    matched = feed_articles(spark, tables_dir, keep=("response_id",), fields=("title", "description"),
+                            where=None if keyword is None else X.mentions(keyword), dedupe=False)
     pairs = matched.select("title", "description").distinct()
     if not T.table_exists(spark, name):
         T.create_table(spark, name, pairs, T.new_table_path(spark, name))

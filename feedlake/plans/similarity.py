@@ -16,7 +16,8 @@ def group_syndicated_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each distinct (title, description) is first named by the smallest url carrying
     it, so the graph's keys are short exact strings rather than whole texts.
     """
-    arts = feed_articles(spark, tables_dir, keep=("response_id",), fields=("url", "title", "description"))
+    arts = feed_articles(spark, tables_dir, keep=("response_id",), fields=("url", "title", "description"),
+                         dedupe=False)
     pairs = arts.select("url", "title", "description").distinct()
     content_id = pairs.groupBy("title", "description").agg(F.min("url").alias("content"))
     edges = pairs.join(content_id, ["title", "description"]).select("url", "content")
@@ -25,6 +26,6 @@ def group_syndicated_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_titles(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of distinct titles whose word sets have Jaccard >= ``threshold`` (3+ words each)."""
-    arts = feed_articles(spark, tables_dir, keep=("response_id",), fields=("title",))
+    arts = feed_articles(spark, tables_dir, keep=("response_id",), fields=("title",), dedupe=False)
     return similar_pairs(arts, "title", threshold, min_words=3).select(
         F.col("a").alias("title_a"), F.col("b").alias("title_b"), "jaccard")

@@ -71,8 +71,8 @@ APPEND_TABLE_SQL = "WITH " + ARTICLE_ROWS_SQL + """
 SELECT title, description, author, url, urlToImage, publishedAt FROM articles"""
 
 
-def _ordered_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed_articles(spark, tables_dir, keep=("response_id", "fetched_at"))
+def _ordered_articles(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:
+    return feed_articles(spark, tables_dir, keep=("response_id", "fetched_at"), dedupe=dedupe)
 
 
 def open_url_table(spark: SparkSession, name: str, columns=URL_TABLE_COLUMNS, with_time: bool = False) -> str:
@@ -97,7 +97,7 @@ def append_new_rows(spark: SparkSession, name: str, rows: DataFrame) -> int:
 def append_new(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Store each feed article once, keyed by url; re-running adds nothing."""
     name = open_url_table(spark, target or unique_name("articles_by_url"))
-    append_new_rows(spark, name, _ordered_articles(spark, tables_dir).drop("source_id"))
+    append_new_rows(spark, name, _ordered_articles(spark, tables_dir, dedupe=False).drop("source_id"))
     return spark.table(name)
 
 
@@ -115,7 +115,7 @@ def upsert_latest_articles(spark: SparkSession, tables_dir: str, target: str | N
     cols = ["url", "response_id", "position", "fetched_at", "author", "title", "description", "urlToImage",
             "publishedAt"]
     name = open_url_table(spark, target or unique_name("latest_articles"), cols)
-    incoming = _ordered_articles(spark, tables_dir).select(*cols)
+    incoming = _ordered_articles(spark, tables_dir, dedupe=False).select(*cols)
     both = spark.table(name).select(*cols).unionByName(incoming)
     rest = [c for c in cols if c not in FETCH_ORDER and c != "url"]
     latest = both.groupBy("url").agg(F.max(F.struct(*FETCH_ORDER, *rest)).alias("_r")).select("url", "_r.*")
