@@ -161,12 +161,14 @@ def source_url_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     grows with the number of distinct syndication patterns, not with the urls.
     """
     arts = feed_articles(spark, tables_dir, fields=("url",), dedupe=False)
-    pairs = arts.select("source_id", "url").distinct()
-    sizes = pairs.groupBy("source_id").agg(F.count(F.lit(1)).alias("n"))
-    sets = pairs.groupBy("url").agg(F.array_sort(F.collect_set("source_id")).alias("s")).filter(F.size("s") >= 2)
-    patterns = sets.groupBy("s").agg(F.count(F.lit(1)).alias("urls"))
+    sets = arts.groupBy("url").agg(F.array_sort(F.collect_set("source_id")).alias("s"))
+    # one row per distinct source set: bounded by the syndication patterns, not the urls
+    patterns = sets.groupBy("s").agg(F.count(F.lit(1)).alias("urls")).checkpoint(eager=True)
+    sizes = patterns.select(F.explode("s").alias("source_id"), "urls").groupBy("source_id").agg(
+        F.sum("urls").alias("n"))
+    multi = patterns.filter(F.size("s") >= 2)
     idx = F.sequence(F.lit(0), F.size("s") - 1)
-    expanded = patterns.select("urls", "s", F.explode(idx).alias("i")).select(
+    expanded = multi.select("urls", "s", F.explode(idx).alias("i")).select(
         "urls", F.col("s")[F.col("i")].alias("source_a"), F.slice("s", F.col("i") + 2, F.size("s")).alias("rest"))
     shared = expanded.select("urls", "source_a", F.explode("rest").alias("source_b")).groupBy(
         "source_a", "source_b").agg(F.sum("urls").alias("shared"))

@@ -83,23 +83,26 @@ SELECT * FROM r WHERE reason IS NOT NULL"""
 def fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source: fetches, failed, invalid, valid, article rows and distinct urls.
 
-    Fetch counts come from a per-fetch projection; article counts from article rows.
-    Both are partial aggregations combined map-side, so a busy source is summed in
-    parallel rather than gathered into one task.
+    Each body is parsed once into one row per fetch carrying its outcome and the
+    array of its article urls; copies are removed on that narrow row, and a
+    single aggregation over the exploded urls yields every count. It combines
+    map-side, so a busy source is summed in parallel.
     """
     classified = R.classify_bodies(responses(spark, tables_dir))
-    per_fetch = classified.select("source_id", "response_id", "reason").dropDuplicates(["response_id"])
-    fetch_counts = per_fetch.groupBy("source_id").agg(
-        F.count(F.lit(1)).alias("fetches"),
-        F.count(F.when(F.col("reason") == "fetch_failed", 1)).alias("failed"),
-        F.count(F.when(~F.col("reason").isin("fetch_failed", "ok"), 1)).alias("invalid"),
-        F.count(F.when(F.col("reason") == "ok", 1)).alias("valid"),
+    urls = F.when(F.col("valid"), F.transform(F.col("_arts"), lambda a: F.variant_get(a, "$.url", "string")))
+    per_fetch = classified.select("source_id", "response_id", "reason", urls.alias("urls")).dropDuplicates(
+        ["response_id"])
+    # one row per article url, or one row with NULL position for a fetch without articles
+    rows = per_fetch.select("source_id", "reason", F.posexplode_outer("urls").alias("pos", "url"))
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    return rows.groupBy("source_id").agg(
+        F.count(F.when(first, 1)).alias("fetches"),
+        F.count(F.when(first & (F.col("reason") == "fetch_failed"), 1)).alias("failed"),
+        F.count(F.when(first & ~F.col("reason").isin("fetch_failed", "ok"), 1)).alias("invalid"),
+        F.count(F.when(first & (F.col("reason") == "ok"), 1)).alias("valid"),
+        F.count(F.col("pos")).alias("articles"),
+        F.count_distinct("url").alias("distinct_urls"),
     )
-    arts = R.explode_articles(classified, ("response_id", "source_id"), ("url",)).dropDuplicates(
-        ["response_id", "position"])
-    art_counts = arts.groupBy("source_id").agg(F.count(F.lit(1)).alias("articles"),
-                                               F.count_distinct("url").alias("distinct_urls"))
-    return fetch_counts.join(art_counts, "source_id", "full")
 
 
 def ingest_stats_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
