@@ -121,11 +121,16 @@ def validate_responses(spark: SparkSession, tables_dir: str, quarantine_path: st
     """
     from feedlake.operators.tables import write_quarantine
 
-    classified = R.classify_bodies(responses(spark, tables_dir))
+    raw = responses(spark, tables_dir)
+    # parse once into the narrow report; the quarantine then re-reads only the bad rows' raw columns
+    report = R.classify_bodies(raw).select("response_id", "source_id", "reason").dropDuplicates(
+        ["response_id"]).checkpoint(eager=True)
+    bad = report.filter(F.col("reason") != "ok").select("response_id", "reason")
     raw_cols = ["response_id", "source_id", "request_url", "fetched_at", "received_at", "http_status", "error", "body"]
-    bad = classified.filter(F.col("reason") != "ok").select(*raw_cols, "reason").dropDuplicates(["response_id"])
-    write_quarantine(spark, bad, quarantine_path, "response_quarantine")
-    return classified.select("response_id", "source_id", "reason").dropDuplicates(["response_id"])
+    # join first (the bad ids are a small, measured set that adaptive execution can broadcast), then drop copies
+    rows = raw.select(*raw_cols).join(bad, "response_id").dropDuplicates(["response_id"])
+    write_quarantine(spark, rows, quarantine_path, "response_quarantine")
+    return report
 
 
 VALIDATE_RESPONSES_SQL = "WITH " + FETCH_REASONS_SQL + "\nSELECT response_id, source_id, reason FROM checked"
