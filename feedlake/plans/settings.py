@@ -119,6 +119,7 @@ def store_filtered_articles(spark: SparkSession, tables_dir: str, target: str |
         T.create_table(spark, name, pairs, T.new_table_path(spark, name))
     else:
         stored = spark.table(name)
+        # pairs are compared null-safely: a NULL description equals a stored NULL description
         fresh = pairs.join(stored, [pairs.title.eqNullSafe(stored.title),
                                     pairs.description.eqNullSafe(stored.description)], "left_anti")
         T.append_by_name(fresh, name)

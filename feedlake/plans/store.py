@@ -94,7 +94,18 @@ def new_by_url(rows: DataFrame, stored: DataFrame, order_by: list[str]) -> DataF
     """
     others = [c for c in rows.columns if c not in order_by and c != "url"]
     first = rows.groupBy("url").agg(F.min(F.struct(*order_by, *others)).alias("_r")).select("url", "_r.*")
-    return first.join(stored.select("url").distinct(), "url", "left_anti")
+    return anti_join_stored(first.checkpoint(eager=True), stored, "url")
+
+
+def anti_join_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Rows of ``batch`` whose ``key`` is not in ``stored``.
+
+    The stored keys are first narrowed to those the batch holds, with a semi-join
+    whose small side (the batch keys) adaptive execution can broadcast; a small
+    batch against a large table then never shuffles the table.
+    """
+    present = stored.select(key).join(batch.select(key), key, "left_semi")
+    return batch.join(present, key, "left_anti")
 
 
 def load_new_lines_into_store(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
@@ -126,7 +137,9 @@ def _requests(spark: SparkSession, tables_dir: str, ops: list[str]) -> DataFrame
 
 def lookup(requests: DataFrame, store: DataFrame) -> DataFrame:
     """``request_id, id, status`` and the stored fields for found ids."""
-    found = store.select("id", *LINE_ARTICLE_FIELDS).withColumn("_hit", F.lit(True))
+    # narrow the store to the requested ids first (the id list is the small, broadcastable side)
+    wanted = requests.select("id").filter(F.col("id").isNotNull())
+    found = store.select("id", *LINE_ARTICLE_FIELDS).join(wanted, "id", "left_semi").withColumn("_hit", F.lit(True))
     j = requests.select("request_id", "id").join(found, "id", "left")
     status = (F.when(F.col("id").isNull(), F.lit("invalid_id"))
               .when(F.col("_hit"), F.lit("found")).otherwise(F.lit("not_found")))
@@ -156,7 +169,8 @@ def change_outcomes(changes: DataFrame, store: DataFrame) -> DataFrame:
     ``duplicate_id`` and none applies. Known ids apply; unknown ids never insert.
     """
     counts = changes.filter(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
-    known = store.select("id").withColumn("_known", F.lit(True))
+    ids = changes.select("id").filter(F.col("id").isNotNull())
+    known = store.select("id").join(ids, "id", "left_semi").withColumn("_known", F.lit(True))
     j = changes.join(counts, "id", "left").join(known, "id", "left")
     outcome = (F.when(F.col("id").isNull(), F.lit("invalid_id"))
                .when(F.col("_n") > 1, F.lit("duplicate_id"))
