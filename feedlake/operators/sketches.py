@@ -49,7 +49,9 @@ def frequent_items(df: DataFrame, column: str, support: float) -> DataFrame:
     k = int(2 / support) + 1
     partial = df.select(F.col(column).alias("_item")).mapInPandas(
         _misra_gries("_item", k), "item string, count long, is_total boolean")
-    merged = partial.groupBy("item", "is_total").agg(F.sum("count").alias("est"))
-    total = merged.filter(F.col("is_total")).agg(F.sum("est")).scalar()
-    return merged.filter(~F.col("is_total") & (F.col("est") >= total * F.lit(support / 2))).select(
+    # the merged summary holds at most k items per input partition: materialize it once,
+    # so the data is read in a single pass and the total comes from the summary itself
+    merged = partial.groupBy("item", "is_total").agg(F.sum("count").alias("est")).checkpoint(eager=True)
+    total = merged.filter(F.col("is_total")).agg(F.sum("est")).first()[0] or 0
+    return merged.filter(~F.col("is_total") & (F.col("est") >= F.lit(total * support / 2))).select(
         F.col("item").alias(column), F.col("est").cast("double").alias("approx_count"))

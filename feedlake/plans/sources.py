@@ -162,3 +162,41 @@ def fetch_feed_bodies(spark: SparkSession, tables_dir: str, out_path: str | None
     path = out_path or run_dir(spark, "fetched_bodies")
     fetch_feeds(spark, tables_dir, transport, key_env).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def source_daily_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and UTC day of fetch: fetch outcomes, article rows and urls new to the source.
+
+    A feed that starts failing, returning invalid bodies or repeating itself shows
+    up as a day with a high ``failed``/``invalid`` count or few ``new_urls``. Each
+    body is parsed once; both aggregations read the same copy-free per-fetch rows.
+    """
+    classified = R.classify_bodies(responses(spark, tables_dir))
+    urls = F.when(F.col("valid"), F.transform(F.col("_arts"), lambda a: F.variant_get(a, "$.url", "string")))
+    per_fetch = classified.select("source_id", "response_id", "fetched_at", "reason", urls.alias("urls")) \
+        .dropDuplicates(["response_id"]).withColumn("day", F.to_date("fetched_at"))
+    counts = per_fetch.groupBy("source_id", "day").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count(F.when(F.col("reason") == "fetch_failed", 1)).alias("failed"),
+        F.count(F.when(~F.col("reason").isin("fetch_failed", "ok"), 1)).alias("invalid"),
+        F.count(F.when(F.col("reason") == "ok", 1)).alias("valid"),
+        F.sum(F.coalesce(F.size("urls"), F.lit(0))).cast("long").alias("articles"),
+    )
+    firsts = per_fetch.select("source_id", "day", F.explode("urls").alias("url")).groupBy("source_id", "url").agg(
+        F.min("day").alias("day"))
+    new = firsts.groupBy("source_id", "day").agg(F.count(F.lit(1)).alias("new_urls"))
+    return counts.join(new, ["source_id", "day"], "left").select(
+        "source_id", "day", "fetches", "failed", "invalid", "valid", "articles",
+        F.coalesce(F.col("new_urls"), F.lit(0)).cast("long").alias("new_urls"))
+
+
+SOURCE_DAILY_HEALTH_SQL = "WITH " + ARTICLE_ROWS_SQL + """,
+c AS (SELECT source_id, CAST(fetched_at AS DATE) AS day, count(*) AS fetches,
+             count(*) FILTER (WHERE reason = 'fetch_failed') AS failed,
+             count(*) FILTER (WHERE reason NOT IN ('fetch_failed', 'ok')) AS invalid,
+             count(*) FILTER (WHERE reason = 'ok') AS valid FROM checked GROUP BY ALL),
+a AS (SELECT source_id, CAST(fetched_at AS DATE) AS day, count(*) AS articles FROM articles GROUP BY ALL),
+f AS (SELECT source_id, url, min(CAST(fetched_at AS DATE)) AS day FROM articles GROUP BY ALL),
+n AS (SELECT source_id, day, count(*) AS new_urls FROM f GROUP BY ALL)
+SELECT c.source_id, c.day, fetches, failed, invalid, valid, coalesce(articles, 0), coalesce(new_urls, 0)
+FROM c LEFT JOIN a USING (source_id, day) LEFT JOIN n USING (source_id, day)"""

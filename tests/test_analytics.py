@@ -26,6 +26,7 @@ CASES = [
     ("refetch_failed_sources", SO.refetch_failed_sources, SO.REFETCH_FAILED_SOURCES_SQL),
     ("ingest_stats_by_source", SO.ingest_stats_by_source, SO.INGEST_STATS_BY_SOURCE_SQL),
     ("silent_sources", SO.silent_sources, SO.SILENT_SOURCES_SQL),
+    ("source_daily_health", SO.source_daily_health, SO.SOURCE_DAILY_HEALTH_SQL),
     ("seed_flags", ST.seed_flags, ST.SEED_FLAGS_SQL),
     ("get_flag", ST.get_flag, ST.GET_FLAG_SQL),
     ("set_flag", ST.set_flag, ST.SET_FLAG_SQL),
