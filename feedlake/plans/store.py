@@ -46,11 +46,14 @@ def append_numbered(spark: SparkSession, store: str, rows: DataFrame, order_by:
     return spark.table(store)
 
 
-def accepted_lines_once(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Accepted TAB lines, one per ``(file_name, line_no)``; rejected lines are set aside."""
+def accepted_lines_once(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Accepted TAB lines, one per ``(file_name, line_no)``.
+
+    Rejected lines, with the field count the parser saw, are written to
+    ``rejects_path`` (a fresh shared folder by default) for inspection.
+    """
     once = lines(spark, tables_dir).dropDuplicates(["file_name", "line_no"])
-    if quarantine is not False:
-        T.write_quarantine(spark, D.rejected(once), quarantine, "rejected_lines")
+    T.write_quarantine(spark, D.rejected(once), rejects_path, "rejected_lines")
     return D.accepted(once)
 
 

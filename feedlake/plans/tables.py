@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedlake.operators import tables as T
 from feedlake.plans.analytics import FETCH_ORDER, WINNERS_SQL
 from feedlake.plans.feeds import ARTICLE_ROWS_SQL, feed_articles
-from feedlake.plans.store import new_by_url
+from feedlake.plans.store import anti_join_stored, new_by_url
 from feedlake.schemas import FEED_ARTICLE_FIELDS
 from feedlake.workspace import run_dir, unique_name
 
@@ -192,14 +192,21 @@ def load_batches_in_order(spark: SparkSession, tables_dir: str, target: str | No
         done = {r["day"] for r in spark.read.parquet(log).select("day").collect()}
     except AnalysisException:  # no progress log yet: nothing committed
         done = set()
+    # Appending day by day with "new urls only" stores each url on its first day
+    # (stored urls never again), so the rows each batch adds are known up front:
+    # one anti-join against the table as it is now, then the first day per url.
+    candidates = anti_join_stored(per_day.select("day", "url", "_r"), spark.table(name), "url")
+    adds = candidates.groupBy("url").agg(F.min(F.struct("day", "_r")).alias("_d")).select(
+        "url", F.col("_d.day").alias("day"), "_d._r").checkpoint(eager=True)
+    added = {r["day"]: r["n"] for r in adds.groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
     stored = spark.table(name).count()
     for day in sorted(day_articles):
         if day in done:
             continue
-        batch = per_day.filter(F.col("day") == F.lit(day)).select("url", "_r.*")
-        added = append_new_rows(spark, name, batch)
-        stored += added
-        spark.createDataFrame([(day, day_articles[day], added, stored)],
+        T.append_by_name(adds.filter(F.col("day") == F.lit(day)).select("url", "_r.*"), name)
+        spark.sql(f"REFRESH TABLE {name}")
+        stored += added.get(day, 0)
+        spark.createDataFrame([(day, day_articles[day], added.get(day, 0), stored)],
                               "day date, articles long, added long, stored long").write.mode("append").parquet(log)
     return spark.read.parquet(log)
 
