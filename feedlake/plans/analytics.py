@@ -65,16 +65,21 @@ def _winners_with_ts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_delay_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long after publication each source's articles were first fetched."""
     w = _winners_with_ts(spark, tables_dir).filter(F.col("published_ts").isNotNull())
-    d = w.select("source_id", seconds_between(F.col("fetched_at"), F.col("published_ts")).alias("d"))
+    d = w.select("source_id", (F.unix_micros("fetched_at") - F.unix_micros("published_ts")).alias("us"))
+    # the mean is an exact integer sum (38 digits: no overflow for a busy source) divided once,
+    # so it does not depend on the order in which partial sums are combined
+    total = F.sum(F.col("us").cast("decimal(38,0)")).cast("double")
     return d.groupBy("source_id").agg(
-        F.count(F.lit(1)).alias("n"), F.floor(F.min("d")).cast("long").alias("min_delay_s"),
-        F.floor(F.max("d")).cast("long").alias("max_delay_s"), F.avg("d").alias("avg_delay_s"))
+        F.count(F.lit(1)).alias("n"), F.floor(F.min("us") / F.lit(1e6)).cast("long").alias("min_delay_s"),
+        F.floor(F.max("us") / F.lit(1e6)).cast("long").alias("max_delay_s"),
+        (total / F.count(F.lit(1)) / F.lit(1e6)).alias("avg_delay_s"))
 
 
 PUBLISH_DELAY_BY_SOURCE_SQL = "WITH " + WINNERS_SQL + f""",
-d AS (SELECT source_id, (epoch_us(fetched_at) - epoch_us({PUBLISHED_TS_SQL_EXPR})) / 1e6 AS d FROM winners)
-SELECT source_id, count(*), CAST(floor(min(d)) AS BIGINT), CAST(floor(max(d)) AS BIGINT), avg(d)
-FROM d WHERE d IS NOT NULL GROUP BY source_id"""
+d AS (SELECT source_id, epoch_us(fetched_at) - epoch_us({PUBLISHED_TS_SQL_EXPR}) AS us FROM winners)
+SELECT source_id, count(*), CAST(floor(min(us) / 1e6) AS BIGINT), CAST(floor(max(us) / 1e6) AS BIGINT),
+       CAST(sum(CAST(us AS HUGEINT)) AS DOUBLE) / count(*) / 1e6
+FROM d WHERE us IS NOT NULL GROUP BY source_id"""
 
 
 def daily_published_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.plans.feeds import responses
-from feedlake.streaming.jobs import STREAM_LAND_RESPONSES_SQL, _landed_rows, land_batch, landed_report, open_landing
+from feedlake.operators.landing import land_batch, landed_report, landed_rows, open_landing
+from feedlake.streaming.jobs import STREAM_LAND_RESPONSES_SQL
 from feedlake.workspace import unique_name
 
 
@@ -17,7 +18,7 @@ def land_feed_responses(spark: SparkSession, tables_dir: str, prefix: str | None
     The batch job shares its landing step with the streaming job.
     """
     landed, quarantine = open_landing(spark, prefix or unique_name("responses"))
-    land_batch(spark, _landed_rows(responses(spark, tables_dir)), landed, quarantine)
+    land_batch(spark, landed_rows(responses(spark, tables_dir)), landed, quarantine)
     return landed_report(spark, landed, quarantine)
 
 

@@ -18,6 +18,7 @@ from feedlake.functions.values import parse_record_id
 from feedlake.operators import delimited as D
 from feedlake.operators import tables as T
 from feedlake.operators.ids import next_id, number_consecutively
+from feedlake.operators.tables import anti_join_stored
 from feedlake.plans.feeds import ARTICLE_ROWS_SQL, feed_articles
 from feedlake.plans.lines import PARSED_LINES_SQL, lines
 from feedlake.schemas import LINE_ARTICLE_FIELDS, STORE_COLUMNS
@@ -100,17 +101,6 @@ def new_by_url(rows: DataFrame, stored: DataFrame, order_by: list[str]) -> DataF
     return anti_join_stored(first.checkpoint(eager=True), stored, "url")
 
 
-def anti_join_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Rows of ``batch`` whose ``key`` is not in ``stored``.
-
-    The stored keys are first narrowed to those the batch holds, with a semi-join
-    whose small side (the batch keys) adaptive execution can broadcast; a small
-    batch against a large table then never shuffles the table.
-    """
-    present = stored.select(key).join(batch.select(key), key, "left_semi")
-    return batch.join(present, key, "left_anti")
-
-
 def load_new_lines_into_store(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Insert accepted lines whose url is new to the store, first line per url winning."""
     name = store or open_store(spark, tables_dir)

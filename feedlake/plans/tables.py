@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from feedlake.operators import tables as T
 from feedlake.plans.analytics import FETCH_ORDER, WINNERS_SQL
 from feedlake.plans.feeds import ARTICLE_ROWS_SQL, feed_articles
-from feedlake.plans.store import anti_join_stored, new_by_url
+from feedlake.operators.tables import anti_join_stored
+from feedlake.plans.store import new_by_url
 from feedlake.schemas import FEED_ARTICLE_FIELDS
 from feedlake.workspace import run_dir, unique_name
 

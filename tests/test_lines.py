@@ -68,3 +68,10 @@ def test_written_lines_read_back(spark, sf01, tmp_path):
     assert back.exceptAll(store).count() == 0
     rejects = spark.read.parquet(f"{out}/rejects")
     assert rejects.count() + n_exported == store.count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_accepted_and_rejected_partition_the_input(spark, data_root, scale):
+    tables = f"{data_root}/{scale}"
+    total = spark.read.parquet(f"{tables}/article_lines.parquet").count()
+    assert lines.scan_delimited(spark, tables).count() + lines.scan_rejects(spark, tables).count() == total
