@@ -131,21 +131,40 @@ FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, re
 
 
 def version_history(arts: DataFrame) -> DataFrame:
-    """Runs of equal content per url in fetch order, as versions with validity intervals."""
-    w = Window.partitionBy("url").orderBy(*FETCH_ORDER)
+    """Runs of equal content per url in fetch order, as versions with validity intervals.
+
+    No window spans a whole url: rows are ordered inside (url, UTC day) buckets,
+    and buckets are stitched through one small summary row each (first and last
+    content, count of version starts). A row opens a version when its content
+    differs, null-safely, from the row before it; version numbers are the bucket's
+    offset plus a running count inside the bucket. Consecutive versions are then
+    linked by an equi-join on ``(url, version)``, whose keys are unique.
+    """
     content = F.struct(*CONTENT)
-    # a row opens a new version when its content differs (null-safely) from the previous row's
-    marked = arts.withColumn("_prev", F.lag(content).over(w)).withColumn(
-        "_new", F.when(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(content), 1).otherwise(0))
-    numbered = marked.withColumn("version", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    rows = arts.withColumn("_b", F.to_date("fetched_at")).withColumn("_c", content)
+    in_bucket = Window.partitionBy("url", "_b").orderBy(*FETCH_ORDER)
+    rows = rows.withColumn("_prev", F.lag("_c").over(in_bucket))
+    edges = rows.groupBy("url", "_b").agg(F.min(F.struct(*FETCH_ORDER, "_c")).alias("_first"),
+                                          F.max(F.struct(*FETCH_ORDER, "_c")).alias("_last"))
+    by_bucket = Window.partitionBy("url").orderBy("_b")
+    edges = edges.select("url", "_b", F.lag("_last._c").over(by_bucket).alias("_before"))
+    rows = rows.join(edges, ["url", "_b"])
+    prev = F.coalesce(F.col("_prev"), F.col("_before"))
+    rows = rows.withColumn("_new", F.when(prev.isNull() | ~prev.eqNullSafe(F.col("_c")), 1).otherwise(0))
+    rows = rows.withColumn("_local", F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    starts = rows.groupBy("url", "_b").agg(F.sum("_new").alias("_n"))
+    starts = starts.withColumn("_offset", F.coalesce(
+        F.sum("_n").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    numbered = rows.join(starts.select("url", "_b", "_offset"), ["url", "_b"]).withColumn(
+        "version", (F.col("_offset") + F.col("_local")).cast("int"))
     runs = numbered.groupBy("url", "version").agg(
         F.min(F.struct(*FETCH_ORDER, *CONTENT)).alias("_f"), F.count(F.lit(1)).alias("rows"))
-    wv = Window.partitionBy("url").orderBy("version")
-    out = runs.select("url", F.col("version").cast("int"), *[F.col(f"_f.{c}").alias(c) for c in CONTENT],
-                      F.col("_f.fetched_at").alias("valid_from"), "rows")
-    out = out.withColumn("valid_to", F.lead("valid_from").over(wv))
-    return out.withColumn("is_current", F.lead("version").over(wv).isNull()).select(
-        "url", "version", *CONTENT, "valid_from", "valid_to", "is_current", "rows")
+    runs = runs.select("url", "version", *[F.col(f"_f.{c}").alias(c) for c in CONTENT],
+                       F.col("_f.fetched_at").alias("valid_from"), "rows")
+    nxt = runs.select("url", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return runs.join(nxt, ["url", "version"], "left").select(
+        "url", "version", *CONTENT, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
+        "rows")
 
 
 def article_version_history(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:

@@ -50,3 +50,22 @@ def test_batch_replay_resumes(spark, sf01, tmp_path):
     assert sorted(first) == sorted(again)
     assert first[-1]["stored"] == spark.table("resume_t").count() or max(r["stored"] for r in first) == \
         spark.table("resume_t").count()
+
+
+def test_versions_stitch_across_days(spark):
+    import datetime as dt
+    # made-up fetches of one url: content A, A, B on day 1; B, A on day 2; A on day 3; a second url once
+    t = [dt.datetime(2026, 3, d, h) for d, h in ((1, 1), (1, 2), (1, 3), (2, 1), (2, 2), (3, 5))]
+    titles = ["A", "A", "B", "B", "A", "A"]
+    rows = [("u", t[i], i, 0, titles[i], "d", "au", "p") for i in range(6)]
+    rows.append(("v", t[0], 99, 1, "X", None, "au", "p"))
+    df = spark.createDataFrame(rows, "url string, fetched_at timestamp, response_id long, position int, "
+                                     "title string, description string, author string, publishedAt string")
+    got = sorted((r.url, r.version, r.title, r.valid_from, r.valid_to, r.is_current, r.rows)
+                 for r in TB.version_history(df).collect())
+    assert got == [
+        ("u", 1, "A", t[0], t[2], False, 2),
+        ("u", 2, "B", t[2], t[4], False, 2),
+        ("u", 3, "A", t[4], None, True, 2),
+        ("v", 1, "X", t[0], None, True, 1),
+    ]
