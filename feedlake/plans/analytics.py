@@ -119,8 +119,7 @@ def top_authors_by_source(spark: SparkSession, tables_dir: str, k: int = 3) -> D
     """Per source, the ``k`` authors with the most distinct urls (ties by author)."""
     arts = feed_articles(spark, tables_dir, fields=("author", "url"), dedupe=False)
     per = arts.groupBy("source_id", "author").agg(F.count_distinct("url").alias("urls"))
-    w = Window.partitionBy("source_id").orderBy(F.desc("urls"), F.asc("author"))
-    return per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
+    return top_k_per_group(per, "source_id", [F.desc("urls"), F.asc("author")], k).select(
         "source_id", F.col("rank").cast("int"), "author", "urls")
 
 
@@ -288,6 +287,19 @@ def top_title_terms_daily(spark: SparkSession, tables_dir: str, k: int = 10, min
     ws = firsts.select("day", F.explode(X.words(F.col("title"))).alias("word")).filter(
         F.length("word") >= min_length)
     counts = ws.groupBy("day", "word").agg(F.count(F.lit(1)).alias("urls"))
-    w = Window.partitionBy("day").orderBy(F.desc("urls"), F.asc("word"))
-    return counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
+    return top_k_per_group(counts, "day", [F.desc("urls"), F.asc("word")], k).select(
         "day", F.col("rank").cast("int"), "word", "urls")
+
+
+def top_k_per_group(df: DataFrame, group: str, order: list, k: int, buckets: int = 64) -> DataFrame:
+    """Exact top ``k`` rows per ``group`` (ranked 1..k by ``order``) without ranking a whole group in one task.
+
+    Rows are first ranked inside ``(group, hash bucket)`` slices and cut to ``k``;
+    the top ``k`` of a group is always among those survivors, so the final ranking
+    per group sees at most ``k * buckets`` rows however large the group is.
+    """
+    sliced = df.withColumn("_slice", F.pmod(F.xxhash64(*[c for c in df.columns if c != group]), F.lit(buckets)))
+    first = sliced.withColumn("_r", F.row_number().over(Window.partitionBy(group, "_slice").orderBy(*order)))
+    survivors = first.filter(F.col("_r") <= k).drop("_r", "_slice")
+    ranked = survivors.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    return ranked.filter(F.col("rank") <= k)
