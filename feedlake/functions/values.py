@@ -28,3 +28,17 @@ def parse_record_id(raw: Column) -> Column:
     """
     t = F.trim(raw)
     return F.when(F.regexp_like(t, F.lit(INTEGER_TEXT)), t.try_cast("bigint"))
+
+
+_DAY_US = 86_400_000_000
+_HOUR_US = 3_600_000_000
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_DAY_US)).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """The instant's UTC hour start (``[h, h + 1h)`` windows), whatever the session time zone."""
+    return F.timestamp_micros((F.floor(F.unix_micros(ts) / F.lit(_HOUR_US)) * F.lit(_HOUR_US)).cast("long"))

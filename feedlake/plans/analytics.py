@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions import text as X
-from feedlake.functions.values import parse_instant
+from feedlake.functions.values import parse_instant, utc_date, utc_hour
 from feedlake.operators.sketches import frequent_items
 from feedlake.plans.feeds import ARTICLE_ROWS_SQL, PUBLISHED_TS_SQL_EXPR, feed_articles, responses
 from feedlake.operators import responses as R
@@ -85,7 +85,7 @@ FROM d WHERE us IS NOT NULL GROUP BY source_id"""
 def daily_published_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct articles per source and UTC publication day (NULL day when unreadable)."""
     w = _winners_with_ts(spark, tables_dir)
-    return w.groupBy("source_id", F.to_date("published_ts").alias("day")).agg(F.count(F.lit(1)).alias("urls"))
+    return w.groupBy("source_id", utc_date(F.col("published_ts")).alias("day")).agg(F.count(F.lit(1)).alias("urls"))
 
 
 DAILY_PUBLISHED_BY_SOURCE_SQL = "WITH " + WINNERS_SQL + f"""
@@ -207,15 +207,15 @@ SELECT DISTINCT response_id, source_id, fetched_at, received_at,
 FROM feed_responses WHERE epoch_us(received_at) - epoch_us(fetched_at) > 3600 * 1e6"""
 
 
-def consecutive_gaps(events: DataFrame, key: str, ts: str, tiebreak: str, bucket: str = "1 hour") -> DataFrame:
+def consecutive_gaps(events: DataFrame, key: str, ts: str, tiebreak: str) -> DataFrame:
     """Every gap between consecutive events of a key: ``key, gap_start, gap_us``.
 
-    Events are ordered by ``(ts, tiebreak)`` within fixed time buckets, where a
+    Events are ordered by ``(ts, tiebreak)`` within UTC hour buckets, where a
     window finds each event's successor; the last event of a bucket is linked to
     the first event of the key's next non-empty bucket through a small per-bucket
     summary. No window ever spans a whole key.
     """
-    b = events.withColumn("_b", F.date_trunc("hour", F.col(ts)) if bucket == "1 hour" else F.window(ts, bucket).start)
+    b = events.withColumn("_b", utc_hour(F.col(ts)))
     w = Window.partitionBy(key, "_b").orderBy(ts, tiebreak)
     inner = b.withColumn("_next", F.lead(ts).over(w)).filter(F.col("_next").isNotNull()).select(
         key, F.col(ts).alias("gap_start"), (F.unix_micros("_next") - F.unix_micros(ts)).alias("gap_us"))
@@ -283,7 +283,7 @@ FROM articles GROUP BY url HAVING count(DISTINCT title) >= 2"""
 def top_title_terms_daily(spark: SparkSession, tables_dir: str, k: int = 10, min_length: int = 4) -> DataFrame:
     """Per UTC day, the ``k`` most frequent title words among urls first fetched that day."""
     arts = feed_articles(spark, tables_dir, keep=("response_id", "fetched_at"), fields=("url", "title"), dedupe=False)
-    firsts = first_per_url(arts).select(F.to_date("fetched_at").alias("day"), "title")
+    firsts = first_per_url(arts).select(utc_date(F.col("fetched_at")).alias("day"), "title")
     ws = firsts.select("day", F.explode(X.words(F.col("title"))).alias("word")).filter(
         F.length("word") >= min_length)
     counts = ws.groupBy("day", "word").agg(F.count(F.lit(1)).alias("urls"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions import text as X
+from feedlake.functions.values import utc_date
 from feedlake.operators import responses as R
 from feedlake.operators.flags import smallest_value
 from feedlake.plans.feeds import ARTICLE_ROWS_SQL, FETCH_REASONS_SQL, responses
@@ -174,7 +175,7 @@ def source_daily_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     classified = R.classify_bodies(responses(spark, tables_dir))
     urls = F.when(F.col("valid"), F.transform(F.col("_arts"), lambda a: F.variant_get(a, "$.url", "string")))
     per_fetch = classified.select("source_id", "response_id", "fetched_at", "reason", urls.alias("urls")) \
-        .dropDuplicates(["response_id"]).withColumn("day", F.to_date("fetched_at"))
+        .dropDuplicates(["response_id"]).withColumn("day", utc_date(F.col("fetched_at")))
     counts = per_fetch.groupBy("source_id", "day").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count(F.when(F.col("reason") == "fetch_failed", 1)).alias("failed"),

@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlake.functions.values import utc_date
 from feedlake.operators import tables as T
 from feedlake.plans.analytics import FETCH_ORDER, WINNERS_SQL
 from feedlake.plans.feeds import ARTICLE_ROWS_SQL, feed_articles
@@ -141,7 +142,7 @@ def version_history(arts: DataFrame) -> DataFrame:
     linked by an equi-join on ``(url, version)``, whose keys are unique.
     """
     content = F.struct(*CONTENT)
-    rows = arts.withColumn("_b", F.to_date("fetched_at")).withColumn("_c", content)
+    rows = arts.withColumn("_b", utc_date(F.col("fetched_at"))).withColumn("_c", content)
     in_bucket = Window.partitionBy("url", "_b").orderBy(*FETCH_ORDER)
     rows = rows.withColumn("_prev", F.lag("_c").over(in_bucket))
     edges = rows.groupBy("url", "_b").agg(F.min(F.struct(*FETCH_ORDER, "_c")).alias("_first"),
@@ -201,7 +202,7 @@ def load_batches_in_order(spark: SparkSession, tables_dir: str, target: str | No
     """
     name = open_url_table(spark, target or unique_name("daily_articles"))
     log = progress_path or run_dir(spark, "daily_batches")
-    arts = _ordered_articles(spark, tables_dir).drop("source_id").withColumn("day", F.to_date("fetched_at"))
+    arts = _ordered_articles(spark, tables_dir).drop("source_id").withColumn("day", utc_date(F.col("fetched_at")))
     # each day's rows reduced once to the first row per url of that day
     rest = [c for c in arts.columns if c not in FETCH_ORDER and c not in ("url", "day")]
     per_day = arts.groupBy("day", "url").agg(

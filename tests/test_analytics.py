@@ -8,7 +8,7 @@ from feedlake.plans import analytics as A
 from feedlake.plans import settings as ST
 from feedlake.plans import sources as SO
 from feedlake.plans.feeds import COLLECT_FEED_ARTICLES_SQL, NORMALIZE_PUBLISHED_TIMES_SQL
-from conftest import assert_same_rows, duck_for
+from conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark
 
 CASES = [
     ("keyword_hits_by_source", A.keyword_hits_by_source, A.KEYWORD_HITS_BY_SOURCE_SQL),
@@ -133,3 +133,14 @@ def test_top_title_terms_brute_force(spark, sf01):
         want += [(day, i + 1, w, -c) for i, (c, w) in enumerate(ranked)]
     got = [tuple(r) for r in A.top_title_terms_daily(spark, sf01).collect()]
     assert sorted(got) == sorted(want)
+
+
+@pytest.mark.parametrize("name,job,sql", [c for c in CASES if c[0] in (
+    "daily_published_by_source", "source_fetch_gaps", "source_daily_health")], ids=lambda c: str(c)[:30])
+def test_utc_days_do_not_follow_session_time_zone(spark, sf01, name, job, sql):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        rows = rows_of_spark(job(spark, sf01))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert rows == rows_of_duck(duck_for(sf01), sql)
