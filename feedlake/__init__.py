@@ -13,4 +13,13 @@ Layout:
 * ``streaming``  Structured Streaming versions of the jobs
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python code this package runs on executors (the NFKC UDF, the sketch and the
+# HTTP fetcher) is shipped by value, so executors need not have the package
+# installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
