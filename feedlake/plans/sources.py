@@ -56,8 +56,12 @@ WHERE source = (SELECT min(value) FROM feed_flags WHERE key = 'source')"""
 
 def refetch_failed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retry requests for active sources whose latest fetch was unusable or that were never fetched."""
-    fetches = R.classify_bodies(responses(spark, tables_dir)).select(
-        "source_id", "response_id", "fetched_at", "http_status", "valid")
+    raw = responses(spark, tables_dir, parse=False)
+    # the latest fetch per source comes from narrow columns; only those few bodies are parsed
+    newest = raw.groupBy("source_id").agg(F.max(F.struct("fetched_at", "response_id")).alias("_n")).select(
+        "source_id", F.col("_n.response_id").alias("response_id"))
+    bodies = raw.join(newest.select("response_id"), "response_id", "left_semi").dropDuplicates(["response_id"])
+    fetches = R.classify_bodies(bodies).select("source_id", "response_id", "fetched_at", "http_status", "valid")
     latest = fetches.groupBy("source_id").agg(
         F.max(F.struct("fetched_at", "response_id", "http_status", "valid")).alias("_l"))
     active = read_table(spark, tables_dir, "feed_sources").filter(F.col("active"))
