@@ -130,19 +130,23 @@ SELECT source_id, CAST(rank AS INTEGER), author, urls FROM r WHERE rank <= 3"""
 
 
 def fetch_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per valid fetch: article rows, distinct urls, and how many urls were new to its source."""
+    """Per valid fetch: article rows, distinct urls, and how many urls were new to its source.
+
+    Each body is parsed once into one copy-free row per fetch holding its url
+    array; counts come from the array, and "new" urls from a grouped ``min`` of
+    (fetched_at, response_id) per (source, url) over the same rows.
+    """
     classified = R.classify_bodies(responses(spark, tables_dir))
-    fetches = classified.filter(F.col("valid")).select("response_id", "source_id", "fetched_at").dropDuplicates(
-        ["response_id"])
-    arts = R.explode_articles(classified, ("response_id", "source_id", "fetched_at"), ("url",)).dropDuplicates(
-        ["response_id", "position"])
-    per_fetch = arts.groupBy("response_id").agg(F.count(F.lit(1)).alias("articles"),
-                                                F.count_distinct("url").alias("urls"))
-    firsts = arts.groupBy("source_id", "url").agg(F.min(F.struct("fetched_at", "response_id")).alias("_f"))
+    urls = F.transform(F.col("_arts"), lambda a: F.variant_get(a, "$.url", "string"))
+    per_fetch = classified.filter(F.col("valid")).select(
+        "response_id", "source_id", "fetched_at", urls.alias("urls")).dropDuplicates(["response_id"])
+    firsts = per_fetch.select("source_id", "fetched_at", "response_id", F.explode("urls").alias("url")).groupBy(
+        "source_id", "url").agg(F.min(F.struct("fetched_at", "response_id")).alias("_f"))
     new = firsts.groupBy(F.col("_f.response_id").alias("response_id")).agg(F.count(F.lit(1)).alias("new_urls"))
-    j = fetches.join(per_fetch, "response_id", "left").join(new, "response_id", "left")
-    z = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("articles", "urls", "new_urls")]
-    out = j.select("response_id", "source_id", "fetched_at", *z)
+    out = per_fetch.join(new, "response_id", "left").select(
+        "response_id", "source_id", "fetched_at", F.size("urls").cast("long").alias("articles"),
+        F.size(F.array_distinct("urls")).cast("long").alias("urls"),
+        F.coalesce(F.col("new_urls"), F.lit(0)).cast("long").alias("new_urls"))
     return out.withColumn("repeated_urls", F.col("urls") - F.col("new_urls"))
 
 

@@ -174,12 +174,13 @@ def source_daily_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A feed that starts failing, returning invalid bodies or repeating itself shows
     up as a day with a high ``failed``/``invalid`` count or few ``new_urls``. Each
-    body is parsed once; both aggregations read the same copy-free per-fetch rows.
+    body is parsed once into narrow copy-free per-fetch rows (outcome and url
+    array), checkpointed, and both aggregations read those rows.
     """
     classified = R.classify_bodies(responses(spark, tables_dir))
     urls = F.when(F.col("valid"), F.transform(F.col("_arts"), lambda a: F.variant_get(a, "$.url", "string")))
     per_fetch = classified.select("source_id", "response_id", "fetched_at", "reason", urls.alias("urls")) \
-        .dropDuplicates(["response_id"]).withColumn("day", utc_date(F.col("fetched_at")))
+        .dropDuplicates(["response_id"]).withColumn("day", utc_date(F.col("fetched_at"))).checkpoint(eager=True)
     counts = per_fetch.groupBy("source_id", "day").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count(F.when(F.col("reason") == "fetch_failed", 1)).alias("failed"),

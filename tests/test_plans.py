@@ -10,7 +10,7 @@ PLAIN_JOBS = [
     store.get_by_id, store.find_equal_records, analytics.keyword_hits_by_source, analytics.publish_delay_by_source,
     analytics.source_url_overlap, analytics.source_fetch_gaps, analytics.title_revisions,
     sources.ingest_stats_by_source, sources.refetch_failed_sources, settings.filter_by_flag_as_of,
-    feeds.render_articles,
+    feeds.render_articles, analytics.fetch_freshness, sources.source_daily_health, sources.silent_sources,
 ]
 
 
