@@ -171,7 +171,11 @@ def version_history(arts: DataFrame) -> DataFrame:
 def article_version_history(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Write each url's content versions with validity intervals in fetch time, and return them."""
     path = out_path or run_dir(spark, "article_versions")
-    version_history(_ordered_articles(spark, tables_dir)).write.mode("errorifexists").parquet(path)
+    # the history reads its rows in several branches (rows, bucket edges, version starts):
+    # materialize the parsed rows once so no branch parses the bodies again
+    rows = feed_articles(spark, tables_dir, keep=("response_id", "fetched_at"),
+                         fields=("url", *CONTENT)).checkpoint(eager=True)
+    version_history(rows).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
