@@ -18,7 +18,8 @@ def group_syndicated_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     arts = feed_articles(spark, tables_dir, keep=("response_id",), fields=("url", "title", "description"),
                          dedupe=False)
-    pairs = arts.select("url", "title", "description").distinct()
+    # read twice below (content names, then edges): materialize once so bodies are parsed once
+    pairs = arts.select("url", "title", "description").distinct().checkpoint(eager=True)
     content_id = pairs.groupBy("title", "description").agg(F.min("url").alias("content"))
     edges = pairs.join(content_id, ["title", "description"]).select("url", "content")
     return components(edges, "url", "content")
