@@ -81,7 +81,7 @@ def open_url_table(spark: SparkSession, name: str, columns=URL_TABLE_COLUMNS, wi
     """Create the url-keyed table ``name`` empty when it does not exist."""
     if not T.table_exists(spark, name):
         cols = [*columns, *(["fetched_at"] if with_time else [])]
-        types = {"response_id": "bigint", "position": "int", "fetched_at": "timestamp"}
+        types = {"response_id": "bigint", "position": "int", "fetched_at": "timestamp", "loaded_day": "date"}
         empty = spark.createDataFrame([], ", ".join(f"{c} {types.get(c, 'string')}" for c in cols))
         T.create_table(spark, name, empty, T.new_table_path(spark, name))
     return name
@@ -201,18 +201,24 @@ def load_batches_in_order(spark: SparkSession, tables_dir: str, target: str | No
 
     Each day's batch is appended (new urls only) and then committed by adding a
     row to the progress log at ``progress_path``; a rerun after a stop skips the
-    days already in the log and resumes at the first uncommitted day. Returns
-    the progress log: ``day, articles, added, stored``.
+    days already in the log and resumes at the first uncommitted day. Stored rows
+    carry the day that loaded them (``loaded_day``), so a day whose rows were
+    appended but whose log row was not is recognised on resume: it is logged with
+    its true count and not appended twice. Returns the progress log:
+    ``day, articles, added, stored``.
     """
-    name = open_url_table(spark, target or unique_name("daily_articles"))
+    name = open_url_table(spark, target or unique_name("daily_articles"), [*URL_TABLE_COLUMNS, "loaded_day"])
     log = progress_path or run_dir(spark, "daily_batches")
     arts = _ordered_articles(spark, tables_dir).drop("source_id").withColumn("day", utc_date(F.col("fetched_at")))
     # each day's rows reduced once to the first row per url of that day
     rest = [c for c in arts.columns if c not in FETCH_ORDER and c not in ("url", "day")]
     per_day = arts.groupBy("day", "url").agg(
         F.count(F.lit(1)).alias("_n"), F.min(F.struct(*FETCH_ORDER, *rest)).alias("_r")).checkpoint(eager=True)
-    # one small row per day: the day list and each day's article count (bounded by the number of days)
+    # small per-day figures (bounded by the number of days): articles per day, rows already stored per day
     day_articles = {r["day"]: r["n"] for r in per_day.groupBy("day").agg(F.sum("_n").alias("n")).collect()}
+    in_table = {r["loaded_day"]: r["n"] for r in
+                spark.table(name).groupBy("loaded_day").agg(F.count(F.lit(1)).alias("n")).collect()}
+    base = in_table.pop(None, 0)
     try:
         done = {r["day"] for r in spark.read.parquet(log).select("day").collect()}
     except AnalysisException:  # no progress log yet: nothing committed
@@ -223,15 +229,18 @@ def load_batches_in_order(spark: SparkSession, tables_dir: str, target: str | No
     candidates = anti_join_stored(per_day.select("day", "url", "_r"), spark.table(name), "url")
     adds = candidates.groupBy("url").agg(F.min(F.struct("day", "_r")).alias("_d")).select(
         "url", F.col("_d.day").alias("day"), "_d._r").checkpoint(eager=True)
-    added = {r["day"]: r["n"] for r in adds.groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
-    stored = spark.table(name).count()
+    pending = {r["day"]: r["n"] for r in adds.groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
+    stored = base
     for day in sorted(day_articles):
+        added = in_table.get(day, 0) + (0 if day in in_table else pending.get(day, 0))
+        stored += added
         if day in done:
             continue
-        T.append_by_name(adds.filter(F.col("day") == F.lit(day)).select("url", "_r.*"), name)
-        spark.sql(f"REFRESH TABLE {name}")
-        stored += added.get(day, 0)
-        spark.createDataFrame([(day, day_articles[day], added.get(day, 0), stored)],
+        if day not in in_table:
+            T.append_by_name(adds.filter(F.col("day") == F.lit(day)).select(
+                "url", "_r.*", F.col("day").alias("loaded_day")), name)
+            spark.sql(f"REFRESH TABLE {name}")
+        spark.createDataFrame([(day, day_articles[day], added, stored)],
                               "day date, articles long, added long, stored long").write.mode("append").parquet(log)
     return spark.read.parquet(log)
 

@@ -69,3 +69,16 @@ def test_versions_stitch_across_days(spark):
         ("u", 3, "A", t[4], None, True, 2),
         ("v", 1, "X", t[0], None, True, 1),
     ]
+
+
+def test_batch_replay_recovers_a_day_appended_but_not_logged(spark, sf01, tmp_path):
+    full = TB.load_batches_in_order(spark, sf01, target="partial_t", progress_path=str(tmp_path / "log1"))
+    rows = sorted(full.collect())
+    # a stop after the third day's append but before its log row: the log holds two days only
+    spark.createDataFrame(rows[:2]).write.parquet(str(tmp_path / "log2"))
+    first_three = [r.day for r in rows[:3]]
+    kept = spark.table("partial_t").filter(spark.table("partial_t").loaded_day.isin(first_three))
+    kept.write.saveAsTable("partial_u", path=str(tmp_path / "partial_u"))
+    resumed = TB.load_batches_in_order(spark, sf01, target="partial_u", progress_path=str(tmp_path / "log2"))
+    assert sorted(resumed.collect()) == rows
+    assert spark.table("partial_u").count() == spark.table("partial_t").count()
