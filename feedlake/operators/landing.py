@@ -33,8 +33,10 @@ def land_batch(spark: SparkSession, rows: DataFrame, landed: str, quarantine: st
     same micro-batch can find exactly this batch's new fetches, also on a retry.
     """
     seen = spark.table(landed).select("response_id").unionByName(spark.table(quarantine).select("response_id"))
+    # the parsed rows are materialized once; the anti-join is cheap to evaluate for each of
+    # the two appends, and the quarantine half cannot be changed by the landed append
     fresh = anti_join_stored(rows.checkpoint(eager=True), seen, "response_id").withColumn(
-        "batch_id", F.lit(batch_id).cast("long")).checkpoint(eager=True)
+        "batch_id", F.lit(batch_id).cast("long"))
     T.append_by_name(fresh.filter(F.col("outcome") == "valid"), landed)
     T.append_by_name(fresh.filter(F.col("outcome") != "valid"), quarantine)
     spark.sql(f"REFRESH TABLE {landed}")
