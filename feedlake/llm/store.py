@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable
+from typing import Any
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake import workspace
@@ -22,3 +27,9 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once, its partitions and their row order kept in the checkpoint folder."""
     workspace.shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def shared(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """A function that returns ``value`` in tasks. Executors need not have this package, as its classes go along."""
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(sent.value)
