@@ -134,7 +134,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, opened: float =
                     own = np.zeros(len(tree.left), bool)
                     own[[leaf for at, leaf in found if at == t]] = True
                     met |= own[cells[t]]
-                scores = known[met] @ vector
+                scores = (known @ vector)[met]
                 least = np.partition(scores, -k - 1)[-k - 1] - 1e-9 if len(scores) > k else -np.inf
                 rows = [(t, leaf, slot, key, vector, least) for t, leaf in found for slot in range(slots)]
                 yield pd.DataFrame(rows, columns=["tree", "leaf", "slot", "key", "v", "least"])
@@ -142,7 +142,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, opened: float =
     def ranked(items: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         rows = []
         if len(items) and len(wanted):
-            points, ids = np.array(items["v"].tolist()), items["ids"].tolist()
+            points, ids = np.stack(items["v"]), items["ids"].tolist()
             for key, vector, least in zip(wanted["key"], wanted["v"], wanted["least"], strict=True):
                 near = np.flatnonzero(points @ vector >= least)
                 scores = (points[near] * vector).sum(axis=1)
@@ -153,7 +153,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, opened: float =
     where = ["tree", "leaf", "slot"]
     index = classes.mapInPandas(indexed, "tree int, leaf int, slot int, v array<double>, ids array<long>")
     asking = keyed(queries).select("key", F.col("vec_id").alias("query_id")).distinct()
-    probes = keyed(queries).groupBy("key").agg(F.first("v").alias("v")).mapInPandas(
+    probes = keyed(queries).groupBy("key").agg(F.first("v").alias("v")).repartition(spark.sparkContext.defaultParallelism, "key").mapInPandas(
         asked, "tree int, leaf int, slot int, key string, v array<double>, least double")
     found = index.groupBy(where).cogroup(probes.groupBy(where)).applyInPandas(ranked, "key string, vec_id long, score double")
     best = Window.partitionBy("key").orderBy(F.desc("score"), "vec_id")
