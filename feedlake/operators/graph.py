@@ -34,3 +34,27 @@ def components(edges: DataFrame, item: str, key: str, max_rounds: int = 100) ->
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("l").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "l").select(F.col("i").alias(item), F.col("l").alias("group_id"), "group_size")
+
+
+def connected(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """``node, root`` for every node of ``edges``, where ``root`` is the smallest node of its component.
+
+    Each round links every node to its smallest neighbour, follows those links to their
+    ends by repeated doubling and merges what they join, so both the number of rounds and
+    the steps within one grow with the logarithm of a chain's length.
+    """
+    left = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a <> b").distinct().checkpoint(eager=True)
+    roots = left.select(F.col("a").alias("node")).union(left.select("b")).distinct().select("node", F.col("node").alias("root"))
+    while not left.isEmpty():
+        both = left.union(left.select("b", "a"))
+        up = both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("x"), F.least("a", "b").alias("up")).checkpoint(eager=True)
+        moved = True
+        while moved:
+            above = up.select(F.col("x").alias("up"), F.col("up").alias("top"))
+            up = up.join(above, "up").select("x", F.col("top").alias("up"), (F.col("top") < F.col("up")).alias("moved")).checkpoint(eager=True)
+            moved = not up.filter("moved").isEmpty()
+            up = up.drop("moved")
+        roots = roots.join(up, F.col("root") == F.col("x"), "left").select("node", F.coalesce("up", "root").alias("root")).checkpoint(eager=True)
+        left = (left.join(up.select(F.col("x").alias("a"), F.col("up").alias("c")), "a").join(up.select(F.col("x").alias("b"), F.col("up").alias("d")), "b")
+                .filter("c <> d").select(F.least("c", "d").alias("a"), F.greatest("c", "d").alias("b")).distinct().checkpoint(eager=True))
+    return roots
