@@ -1,12 +1,8 @@
-"""Connected components of a bipartite graph of items and shared keys.
-
-Items (e.g. urls) are linked when they share a key (e.g. an exact title and
-description). Each item's label starts as the smallest item sharing any of its
-keys and is lowered by alternating two grouped ``min`` aggregations,
-key -> items and item -> keys, until no label changes. Both steps are shuffles
-with map-side combining, so a key shared by a huge number of items is reduced
-in parallel. Every round is checkpointed to keep the lineage short and to let a
-lost executor recompute only the last round.
+"""Connected components of graphs given as tables of edges.
+
+Items (e.g. urls) may also be linked through shared keys (e.g. an exact title and
+description): each is then linked to the smallest item of its keys, one edge per item and
+key, so a key that very many items share never becomes pairs.
 """
 
 from __future__ import annotations
@@ -14,24 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.workspace import run_dir
+
 
-def components(edges: DataFrame, item: str, key: str, max_rounds: int = 100) -> DataFrame:
+def components(edges: DataFrame, item: str, key: str) -> DataFrame:
     """``item, group_id, group_size`` where ``group_id`` is the smallest item of its component."""
     e = edges.select(F.col(item).alias("i"), F.col(key).alias("k")).distinct().checkpoint(eager=True)
-    key_min = e.groupBy("k").agg(F.min("i").alias("l"))
-    labels = e.join(key_min, "k").groupBy("i").agg(F.min("l").alias("l")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_min = e.join(labels, "i").groupBy("k").agg(F.min("l").alias("kl"))
-        lowered = e.join(key_min, "k").groupBy("i").agg(F.min("kl").alias("nl"))
-        new = labels.join(lowered, "i", "left").select(
-            "i", F.least(F.col("l"), F.coalesce(F.col("nl"), F.col("l"))).alias("l"),
-            (F.col("nl") < F.col("l")).alias("_changed")).checkpoint(eager=True)
-        changed = new.filter(F.col("_changed")).limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    first = e.groupBy("k").agg(F.min("i").alias("first"))
+    roots = connected(e.join(first, "k").select("i", "first"), "i", "first")
+    labels = e.select("i").distinct().join(roots, F.col("i") == F.col("node"), "left").select("i", F.coalesce("root", "i").alias("l"))
     sizes = labels.groupBy("l").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "l").select(F.col("i").alias(item), F.col("l").alias("group_id"), "group_size")
 
@@ -39,22 +26,28 @@ def components(edges: DataFrame, item: str, key: str, max_rounds: int = 100) ->
 def connected(edges: DataFrame, a: str, b: str) -> DataFrame:
     """``node, root`` for every node of ``edges``, where ``root`` is the smallest node of its component.
 
-    Each round links every node to its smallest neighbour, follows those links to their
-    ends by repeated doubling and merges what they join, so both the number of rounds and
-    the steps within one grow with the logarithm of a chain's length.
+    Each round links every node to its smallest neighbour, follows those links four steps and
+    merges what they join, so chains shrink by a constant factor and rounds stay few. Rounds
+    are written as narrow tables, whose known sizes let Spark broadcast what is small.
     """
-    left = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a <> b").distinct().checkpoint(eager=True)
+    spark, path = edges.sparkSession, run_dir(edges.sparkSession, "components")
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{path}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{path}/{name}")
+
+    def followed(up: DataFrame) -> DataFrame:
+        return up.join(up.select(F.col("x").alias("up"), F.col("up").alias("top")), "up").select("x", F.col("top").alias("up"))
+
+    left = kept(edges.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a <> b").distinct(), "edges")
     roots = left.select(F.col("a").alias("node")).union(left.select("b")).distinct().select("node", F.col("node").alias("root"))
+    step = 0
     while not left.isEmpty():
+        step += 1
         both = left.union(left.select("b", "a"))
-        up = both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("x"), F.least("a", "b").alias("up")).checkpoint(eager=True)
-        moved = True
-        while moved:
-            above = up.select(F.col("x").alias("up"), F.col("up").alias("top"))
-            up = up.join(above, "up").select("x", F.col("top").alias("up"), (F.col("top") < F.col("up")).alias("moved")).checkpoint(eager=True)
-            moved = not up.filter("moved").isEmpty()
-            up = up.drop("moved")
-        roots = roots.join(up, F.col("root") == F.col("x"), "left").select("node", F.coalesce("up", "root").alias("root")).checkpoint(eager=True)
-        left = (left.join(up.select(F.col("x").alias("a"), F.col("up").alias("c")), "a").join(up.select(F.col("x").alias("b"), F.col("up").alias("d")), "b")
-                .filter("c <> d").select(F.least("c", "d").alias("a"), F.greatest("c", "d").alias("b")).distinct().checkpoint(eager=True))
+        up = kept(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("x"), F.least("a", "b").alias("up")), f"up-{step}")
+        up = kept(followed(followed(up)), f"top-{step}")
+        roots = kept(roots.join(up, F.col("root") == F.col("x"), "left").select("node", F.coalesce("up", "root").alias("root")), f"roots-{step}")
+        left = kept(left.join(up.select(F.col("x").alias("a"), F.col("up").alias("c")), "a").join(up.select(F.col("x").alias("b"), F.col("up").alias("d")), "b")
+                    .filter("c <> d").select(F.least("c", "d").alias("a"), F.greatest("c", "d").alias("b")).distinct(), f"edges-{step}")
     return roots
