@@ -122,9 +122,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, b
                 for at, item, begin, length in found.tolist():
                     doc = int(np.searchsorted(starts, at, "right")) - 1
                     per_doc.setdefault(doc, []).append((known.names[item], at - int(starts[doc]), begin, length))
-                keep = range(len(words)) if first else sorted(per_doc)
-                yield pd.DataFrame({"doc_id": frame["doc_id"].iloc[list(keep)], "digest": frame["digest"].iloc[list(keep)],
-                                    "n_words": counts[list(keep)], "matches": [per_doc.get(k, []) for k in keep]})
+                keep = list(range(len(words))) if first else sorted(per_doc)
+                if keep:
+                    yield pd.DataFrame({"doc_id": frame["doc_id"].iloc[keep], "digest": frame["digest"].iloc[keep],
+                                        "n_words": counts[keep], "matches": [per_doc.get(k, []) for k in keep]})
 
         text = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text")
         return text.mapInPandas(matches, f"doc_id long, digest long, n_words long, matches {MATCHES}")
