@@ -113,7 +113,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, opened: float =
     rng = np.random.default_rng(11)
     forest = shared(spark, [Tree(level(fitted), LEAF, rng) for _ in range(TREES)])
     some = shared(spark, fitted[:BOUNDING].astype(np.float64))
-    slots = math.ceil(size.n / sample)  # a leaf's rows are dealt over so many groups
+    slots = math.ceil(size.n / sample / 8)  # leaves that outgrow eight times their fitted size are dealt over several groups
 
     def indexed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trees = forest()
