@@ -30,7 +30,7 @@ def lookup_value(flags: DataFrame, key: str) -> str | None:
 
 
 def default_flags(spark: SparkSession) -> DataFrame:
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     return spark.createDataFrame([(FILTER_KEY, DEFAULT_KEYWORD, now)], FEED_FLAGS)
 
 

@@ -26,9 +26,10 @@ def components(edges: DataFrame, item: str, key: str) -> DataFrame:
 def connected(edges: DataFrame, a: str, b: str) -> DataFrame:
     """``node, root`` for every node of ``edges``, where ``root`` is the smallest node of its component.
 
-    Each round links every node to its smallest neighbour, follows those links four steps and
-    merges what they join, so chains shrink by a constant factor and rounds stay few. Rounds
-    are written as narrow tables, whose known sizes let Spark broadcast what is small.
+    Each round links every node to its smallest neighbour, follows those links to their ends
+    by repeated doubling and merges what they join, so rounds, and turns within one, grow with
+    the logarithm of a chain's length. What a round finds is written as narrow tables, whose
+    known sizes let Spark broadcast what is small.
     """
     spark, path = edges.sparkSession, run_dir(edges.sparkSession, "components")
 
@@ -46,7 +47,11 @@ def connected(edges: DataFrame, a: str, b: str) -> DataFrame:
         step += 1
         both = left.union(left.select("b", "a"))
         up = kept(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("x"), F.least("a", "b").alias("up")), f"up-{step}")
-        up = kept(followed(followed(up)), f"top-{step}")
+        turn, more = 0, True
+        while more:  # each turn makes every link eight times as long, until all end at a root
+            turn += 1
+            up = kept(followed(followed(followed(up))), f"top-{step}-{turn}")
+            more = not up.join(up.select(F.col("x").alias("up"), F.col("up").alias("top")), "up").filter("top < up").isEmpty()
         roots = kept(roots.join(up, F.col("root") == F.col("x"), "left").select("node", F.coalesce("up", "root").alias("root")), f"roots-{step}")
         left = kept(left.join(up.select(F.col("x").alias("a"), F.col("up").alias("c")), "a").join(up.select(F.col("x").alias("b"), F.col("up").alias("d")), "b")
                     .filter("c <> d").select(F.least("c", "d").alias("a"), F.greatest("c", "d").alias("b")).distinct(), f"edges-{step}")

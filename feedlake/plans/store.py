@@ -63,7 +63,7 @@ def accepted_lines_once(spark: SparkSession, tables_dir: str, rejects_path: str
 
 def append_with_ids(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Bulk-load every feed article row into the store, numbered by (response_id, position)."""
-    name = store or open_store(spark, tables_dir)
+    name = open_store(spark, tables_dir, store)
     rows = feed_articles(spark, tables_dir, keep=("response_id",), fields=LINE_ARTICLE_FIELDS)
     return append_numbered(spark, name, rows, ["response_id", "position"])
 
@@ -77,7 +77,7 @@ SELECT (SELECT coalesce(max(id), 0) FROM stored_articles) + row_number() OVER (O
 
 def load_lines_into_store(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Insert every accepted delivered line into the store, numbered by (file_name, line_no)."""
-    name = store or open_store(spark, tables_dir)
+    name = open_store(spark, tables_dir, store)
     return append_numbered(spark, name, accepted_lines_once(spark, tables_dir), ["file_name", "line_no"])
 
 
@@ -103,7 +103,7 @@ def new_by_url(rows: DataFrame, stored: DataFrame, order_by: list[str]) -> DataF
 
 def load_new_lines_into_store(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Insert accepted lines whose url is new to the store, first line per url winning."""
-    name = store or open_store(spark, tables_dir)
+    name = open_store(spark, tables_dir, store)
     rows = accepted_lines_once(spark, tables_dir)
     fresh = new_by_url(rows, spark.table(name), ["file_name", "line_no"])
     return append_numbered(spark, name, fresh, ["file_name", "line_no"])
@@ -203,7 +203,7 @@ def apply_changes(spark: SparkSession, store: str, requests: DataFrame) -> DataF
 
 def apply_record_requests(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Serve the whole request batch against a store seeded from ``stored_articles``."""
-    name = store or open_store(spark, tables_dir)
+    name = open_store(spark, tables_dir, store)
     return apply_changes(spark, name, _requests(spark, tables_dir, ["get", "update", "delete"]))
 
 
@@ -226,7 +226,7 @@ FROM req r LEFT JOIN stored_articles s ON r.id = s.id WHERE r.op = 'get'"""
 
 
 def _change_one_kind(spark: SparkSession, tables_dir: str, op: str, store: str | None) -> DataFrame:
-    name = store or open_store(spark, tables_dir)
+    name = open_store(spark, tables_dir, store)
     out = apply_changes(spark, name, _requests(spark, tables_dir, [op]))
     return out.select("request_id", "id", "outcome")
 

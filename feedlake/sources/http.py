@@ -72,7 +72,7 @@ def _fetcher(transport: Transport, key_provider: Callable[[], str | None] | None
         for pdf in batches:
             out = []
             for source_id, url in zip(pdf["source_id"], pdf["url"]):
-                now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                now = dt.datetime.now(dt.timezone.utc)
                 try:
                     status, body = transport(_with_key(url, key, key_param), timeout)
                     error = None if status is None or status < 300 else f"HTTP {status}"
