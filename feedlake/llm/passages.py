@@ -70,7 +70,8 @@ def repeated_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     again = docs.join(of_doc, "doc_id").select("doc_id", word_hashes(F.col("text")).alias("words"), "anchors")
     rows = written(again.mapInArrow(windows, "window long, doc_id long, start int"), "windows")
-    first = rows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    # Written before it is joined, so that Spark can split the rows of a window that very many documents hold.
+    first = written(rows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last"), "first-windows")
     starts = rows.join(first, "window").filter("doc_id > first").groupBy("doc_id").agg(F.array_sort(F.collect_set("start")).alias("starts"))
     joined = F.aggregate("starts", F.array().cast("array<struct<a:int,b:int>>"), lambda spans, s: F.when(
         F.coalesce(F.try_element_at(spans, F.lit(-1)).b >= s, F.lit(False)),

@@ -17,6 +17,8 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.llm.store import checkpointed
+
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,200}(?![A-Za-z0-9+/_-])"
 AROUND = 24  # characters on either side
 # Letter groups that are frequent in words and rare in random strings.
@@ -65,13 +67,18 @@ def _starts(between: Column, values: Column) -> Column:
 def fit(labelled: DataFrame, trained: int = TRAINED) -> PipelineModel:
     """Train on ``labelled``: the columns of ``findings`` and ``secret`` (1 or 0). At most ``trained`` rows are used."""
     order = F.xxhash64("value", "before")
-    rows = labelled.select(*FEATURES, F.col("secret").cast("double").alias("secret"), order.alias("o"))
+    rows = checkpointed(labelled.select(*FEATURES, F.col("secret").cast("double").alias("secret"), order.alias("o")))
     some = rows.filter("secret = 1").orderBy("o").limit(trained // 2).unionAll(rows.filter("secret = 0").orderBy("o").limit(trained // 2))
     forest = RandomForestClassifier(labelCol="secret", featuresCol="features", numTrees=40, maxDepth=8, seed=17)
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(some)
 
 
 def scan(docs: DataFrame, model: PipelineModel) -> DataFrame:
-    """Every finding in ``docs`` with the ``score`` that it is a credential, and ``secret``, whether it is likelier than not."""
+    """:func:`judged` for every candidate in ``docs``."""
+    return judged(findings(docs), model)
+
+
+def judged(found: DataFrame, model: PipelineModel) -> DataFrame:
+    """Each of ``found`` (rows of :func:`findings`) with the ``score`` that it is a credential, and ``secret``, whether it is likelier than not."""
     score = vector_to_array("probability")[1]
-    return model.transform(findings(docs)).select("doc_id", "start", "value", score.alias("score"), (score >= 0.5).alias("secret"))
+    return model.transform(found).select("doc_id", "start", "value", score.alias("score"), (score >= 0.5).alias("secret"))
