@@ -47,10 +47,7 @@ def open_landing(spark: SparkSession, prefix: str) -> tuple[str, str]:
     landed, quarantine = f"{prefix}_landed", f"{prefix}_quarantine"
     schema = ("response_id bigint, source_id bigint, fetched_at timestamp, received_at timestamp, "
               "http_status int, outcome string, n_articles int, body string, batch_id bigint")
-    for n in (landed, quarantine):
-        if not T.table_exists(spark, n):
-            T.create_table(spark, n, spark.createDataFrame([], schema), T.new_table_path(spark, n))
-    return landed, quarantine
+    return T.open_empty(spark, landed, schema), T.open_empty(spark, quarantine, schema)
 
 
 def landed_report(spark: SparkSession, landed: str, quarantine: str) -> DataFrame:

@@ -5,16 +5,21 @@ no UPDATE or DELETE and cannot overwrite a table it is reading, so a change to a
 table is a *staged rewrite*: the new content goes to a fresh version folder and
 the catalog entry is then pointed at it. Readers of the old version are never
 disturbed, and a failed job leaves the table as it was. One writer per table.
+
+Version folders are numbered, and Spark marks those it wrote completely. A session
+whose catalog does not know a table opens the highest complete version, so tables
+outlive the process even with a catalog in memory.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlake.workspace import run_dir
+from feedlake.workspace import lasting_dir, run_dir
 
 _NAME = re.compile(r"^[A-Za-z0-9_]+$")
 
@@ -53,10 +58,35 @@ def register(spark: SparkSession, name: str, path: str) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
 
 
-def create_table(spark: SparkSession, name: str, df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path`` and register it as ``name``; fails if ``path`` has data."""
-    df.write.mode("errorifexists").parquet(path)
-    register(spark, name, path)
+def latest_version(spark: SparkSession, name: str) -> str | None:
+    """The folder of the newest completely written version of table ``name``, if it has one."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{lasting_dir(spark, name)}/v-*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return max((mark.getPath().getParent().toString() for mark in found), default=None)
+
+
+def open_table(spark: SparkSession, name: str, first: Callable[[], DataFrame]) -> str:
+    """Make table ``name`` usable in this session and return its name.
+
+    A table that the catalog does not know is taken from its latest version in shared
+    storage; where there is none either, it is created with the rows of ``first()``.
+    """
+    if not table_exists(spark, name):
+        path = latest_version(spark, name)
+        if path is None:
+            path = _version(lasting_dir(spark, name), 1)
+            first().write.mode("errorifexists").parquet(path)
+        register(spark, name, path)
+    return name
+
+
+def open_empty(spark: SparkSession, name: str, schema: str) -> str:
+    """:func:`open_table`, created without rows."""
+    return open_table(spark, name, lambda: spark.createDataFrame([], schema))
+
+
+def _version(folder: str, number: int) -> str:
+    return f"{folder}/v-{number:08d}-{uuid.uuid4().hex[:12]}"
 
 
 def append_by_name(df: DataFrame, name: str) -> None:
@@ -75,19 +105,14 @@ def staged_rewrite(spark: SparkSession, name: str, new_content: DataFrame) -> st
     catalog switches, so the switch is the only moment the table changes.
     """
     old = table_location(spark, name).rstrip("/")
-    base = re.sub(r"/v-[0-9a-f]{12}$", "", old)
-    new = f"{base}/v-{uuid.uuid4().hex[:12]}"
+    version = re.fullmatch(r"(.*)/v-(\d{8})-[0-9a-f]{12}", old)
+    new = _version(version[1], int(version[2]) + 1) if version else _version(old, 1)
     new_content.write.mode("errorifexists").parquet(new)
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{new}'")
     spark.sql(f"REFRESH TABLE {name}")
     return new
 
 
-def new_table_path(spark: SparkSession, name: str) -> str:
-    """A version folder for a new table under the shared root."""
-    return f"{run_dir(spark, name)}/v-{uuid.uuid4().hex[:12]}"
-
-
 def write_quarantine(spark: SparkSession, rows: DataFrame, path: str | None, name: str) -> str:
     """Write rejected rows (with their reason) to ``path`` or a fresh shared folder."""
     target = path or run_dir(spark, name)

@@ -11,7 +11,7 @@ from feedlake.functions import text as X
 from feedlake.operators import flags as FL
 from feedlake.operators import tables as T
 from feedlake.plans.feeds import ARTICLE_ROWS_SQL, feed_articles
-from feedlake.schemas import FEED_FLAGS
+from feedlake.schemas import FEED_ARTICLE_FIELDS, FEED_FLAGS
 from feedlake.sources.tables import table_path
 from feedlake.workspace import unique_name
 
@@ -47,9 +47,7 @@ def set_flag(spark: SparkSession, tables_dir: str, table: str | None = None) ->
     The table (by default a writable copy of ``feed_flags``) is rewritten as a new
     version, so readers never see a half-applied batch.
     """
-    name = table or unique_name("settings")
-    if not T.table_exists(spark, name):
-        T.create_table(spark, name, seed_flags(spark, tables_dir), T.new_table_path(spark, name))
+    name = T.open_table(spark, table or unique_name("settings"), lambda: seed_flags(spark, tables_dir))
     updates = spark.read.parquet(table_path(tables_dir, "flag_updates"))
     T.staged_rewrite(spark, name, FL.apply_updates(spark.table(name), updates))
     return spark.table(name)
@@ -104,26 +102,22 @@ def store_filtered_articles(spark: SparkSession, tables_dir: str, target: str |
     """Add articles matching the stored keyword to ``filtered_articles`` without repeats.
 
     The settings are read from ``settings_path`` (default: the given ``feed_flags``)
-    and created with the default keyword when missing. Matches are reduced to
-    distinct ``(title, description)`` pairs and only pairs not stored yet are
-    appended, so running again adds nothing. Columns are selected by name from the
-    target before writing, whichever shape the filter produced.
+    and created with the default keyword when missing. A new table holds title and
+    description, or all article fields when there is no keyword and every article
+    passes. Only distinct rows not stored yet are appended, so running again adds nothing.
     """
-    name = target or unique_name("filtered_articles")
     flags = open_settings(spark, settings_path or table_path(tables_dir, "feed_flags"))
     keyword = FL.lookup_value(flags, FL.FILTER_KEY)
-    matched = feed_articles(spark, tables_dir, keep=("response_id",), fields=("title", "description"),
+    shown = FEED_ARTICLE_FIELDS if keyword is None else ("title", "description")
+    name = T.open_empty(spark, target or unique_name("filtered_articles"), ", ".join(f"{c} string" for c in shown))
+    stored = spark.table(name)
+    matched = feed_articles(spark, tables_dir, keep=("response_id",), fields=tuple(stored.columns),
                             where=None if keyword is None else X.mentions(keyword), dedupe=False)
-    pairs = matched.select("title", "description").distinct()
-    if not T.table_exists(spark, name):
-        T.create_table(spark, name, pairs, T.new_table_path(spark, name))
-    else:
-        stored = spark.table(name)
-        # pairs are compared null-safely: a NULL description equals a stored NULL description
-        fresh = pairs.join(stored, [pairs.title.eqNullSafe(stored.title),
-                                    pairs.description.eqNullSafe(stored.description)], "left_anti")
-        T.append_by_name(fresh, name)
-        spark.sql(f"REFRESH TABLE {name}")
+    rows = matched.select(*stored.columns).distinct()
+    # compared null-safely: a NULL description equals a stored NULL description
+    fresh = rows.join(stored, [rows[c].eqNullSafe(stored[c]) for c in stored.columns], "left_anti")
+    T.append_by_name(fresh, name)
+    spark.sql(f"REFRESH TABLE {name}")
     return spark.table(name)
 
 

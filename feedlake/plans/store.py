@@ -31,11 +31,8 @@ from feedlake.workspace import run_dir, unique_name
 
 def open_store(spark: SparkSession, tables_dir: str, name: str | None = None) -> str:
     """Register a writable store table seeded from ``stored_articles``; returns its name."""
-    name = name or unique_name("article_store")
-    if not T.table_exists(spark, name):
-        seed = read_table(spark, tables_dir, "stored_articles").select(*STORE_COLUMNS)
-        T.create_table(spark, name, seed, T.new_table_path(spark, name))
-    return name
+    return T.open_table(spark, name or unique_name("article_store"),
+                        lambda: read_table(spark, tables_dir, "stored_articles").select(*STORE_COLUMNS))
 
 
 def append_numbered(spark: SparkSession, store: str, rows: DataFrame, order_by: list[str]) -> DataFrame:

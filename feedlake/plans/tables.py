@@ -20,7 +20,7 @@ from feedlake.plans.feeds import ARTICLE_ROWS_SQL, feed_articles
 from feedlake.operators.tables import anti_join_stored
 from feedlake.plans.store import new_by_url
 from feedlake.schemas import FEED_ARTICLE_FIELDS
-from feedlake.workspace import run_dir, unique_name
+from feedlake.workspace import lasting_dir, run_dir, unique_name
 
 ARTICLE_COLUMNS = ["response_id", "source_id", "position", *FEED_ARTICLE_FIELDS]
 URL_TABLE_COLUMNS = ["url", "response_id", "position", "author", "title", "description", "urlToImage", "publishedAt"]
@@ -59,11 +59,8 @@ SELECT response_id, source_id, position, author, title, description, url, urlToI
 
 def append_table(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Append article rows to a table whose columns lie in another order, by name."""
-    name = target or unique_name("articles_by_title")
-    if not T.table_exists(spark, name):
-        order = ["title", "description", "author", "url", "urlToImage", "publishedAt"]
-        empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in order))
-        T.create_table(spark, name, empty, T.new_table_path(spark, name))
+    order = ["title", "description", "author", "url", "urlToImage", "publishedAt"]
+    name = T.open_empty(spark, target or unique_name("articles_by_title"), ", ".join(f"{c} string" for c in order))
     T.append_by_name(feed_articles(spark, tables_dir, keep=("response_id",)), name)
     spark.sql(f"REFRESH TABLE {name}")
     return spark.table(name)
@@ -79,12 +76,9 @@ def _ordered_articles(spark: SparkSession, tables_dir: str, dedupe: bool = True)
 
 def open_url_table(spark: SparkSession, name: str, columns=URL_TABLE_COLUMNS, with_time: bool = False) -> str:
     """Create the url-keyed table ``name`` empty when it does not exist."""
-    if not T.table_exists(spark, name):
-        cols = [*columns, *(["fetched_at"] if with_time else [])]
-        types = {"response_id": "bigint", "position": "int", "fetched_at": "timestamp", "loaded_day": "date"}
-        empty = spark.createDataFrame([], ", ".join(f"{c} {types.get(c, 'string')}" for c in cols))
-        T.create_table(spark, name, empty, T.new_table_path(spark, name))
-    return name
+    cols = [*columns, *(["fetched_at"] if with_time else [])]
+    types = {"response_id": "bigint", "position": "int", "fetched_at": "timestamp", "loaded_day": "date"}
+    return T.open_empty(spark, name, ", ".join(f"{c} {types.get(c, 'string')}" for c in cols))
 
 
 def append_new_rows(spark: SparkSession, name: str, rows: DataFrame) -> int:
@@ -208,7 +202,7 @@ def load_batches_in_order(spark: SparkSession, tables_dir: str, target: str | No
     ``day, articles, added, stored``.
     """
     name = open_url_table(spark, target or unique_name("daily_articles"), [*URL_TABLE_COLUMNS, "loaded_day"])
-    log = progress_path or run_dir(spark, "daily_batches")
+    log = progress_path or lasting_dir(spark, f"{name}/daily_batches")
     arts = _ordered_articles(spark, tables_dir).drop("source_id").withColumn("day", utc_date(F.col("fetched_at")))
     # each day's rows reduced once to the first row per url of that day
     rest = [c for c in arts.columns if c not in FETCH_ORDER and c not in ("url", "day")]

@@ -2,7 +2,8 @@
 
 Jobs write into the shared folder that the cluster names as its checkpoint
 directory, never into a machine-local temporary folder. Every run gets its own
-sub-folder so that reruns never collide with earlier output.
+sub-folder so that reruns never collide with earlier output. Tables and stream
+checkpoints with a name of their own lie beside those, where later sessions find them.
 """
 
 from __future__ import annotations
@@ -23,7 +24,15 @@ def shared_root(spark: SparkSession) -> str:
         )
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """The folder that belongs to ``name`` in every session.
+
+    Spark gives each session a new sub-folder of the folder set for checkpoints, so this is its sibling.
+    """
+    return f"{shared_root(spark).rsplit('/', 1)[0]}/feedlake-tables/{name}"
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
