@@ -148,6 +148,12 @@ def test_repeated_lines(spark):
     assert (got[4].text, got[4].n_lines, got[5].text) == (None, 0, "")
 
 
+def test_repeated_lines_of_very_many_words(spark):
+    endless = "over and over " * 25_000
+    got = lines.without_repeated_lines(spark.createDataFrame([(1, endless), (2, f"a\n{endless}"), (3, endless + "again")], "doc_id long, text string"))
+    assert {r.doc_id: r.n_removed for r in got.collect()} == {1: 0, 2: 1, 3: 0}
+
+
 @pytest.mark.parametrize("operator", [jaccard.jaccard_components, passages.without_repeated_passages, lines.without_repeated_lines, licenses.detect,
                                       lambda d: packing.pack(d, packing.read_ranks())])
 def test_empty_table(docs, operator):
