@@ -55,7 +55,8 @@ def line_of(delimiter: str = TAB, fields=LINE_ARTICLE_FIELDS) -> Column:
 
     A field holding the delimiter, LF or CR, or an empty or NULL url, makes the
     record unwritable; NULL fields elsewhere are also refused because they cannot
-    be told apart from empty text once written.
+    be told apart from empty text once written. So are fields whose ends form a
+    longer delimiter with the one beside them (``a;`` before ``;;``).
     """
     ok = F.lit(True)
     for name in fields:
@@ -64,4 +65,7 @@ def line_of(delimiter: str = TAB, fields=LINE_ARTICLE_FIELDS) -> Column:
         if delimiter:
             ok = ok & ~c.contains(F.lit(delimiter))
     ok = ok & (F.col(fields[-1]) != F.lit(""))
-    return F.when(ok, F.concat_ws(delimiter, *[F.col(n) for n in fields]))
+    line = F.concat_ws(delimiter, *[F.col(n) for n in fields])
+    if len(delimiter) > 1:
+        ok = ok & (F.split(line, re.escape(delimiter), -1) == F.array(*[F.col(n) for n in fields]))
+    return F.when(ok, line)

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from feedlake.operators import delimited as D
 from feedlake.plans import lines
+from feedlake.schemas import LINE_ARTICLE_FIELDS
 from conftest import assert_same_rows, duck_for
 
 CASES = [
@@ -75,3 +76,13 @@ def test_accepted_and_rejected_partition_the_input(spark, data_root, scale):
     tables = f"{data_root}/{scale}"
     total = spark.read.parquet(f"{tables}/article_lines.parquet").count()
     assert lines.scan_delimited(spark, tables).count() + lines.scan_rejects(spark, tables).count() == total
+
+
+def test_lines_with_a_long_delimiter_read_back(spark):
+    rows = [("a;", "b", "t", "d", "u"), ("a", ";b", "t", "d", "u"), ("a;b", "", "t", ";", "u"), ("a;b", "", "t", "d", "u;")]
+    written = spark.createDataFrame(rows, list(LINE_ARTICLE_FIELDS)).select(*LINE_ARTICLE_FIELDS, D.line_of(";;").alias("line"))
+    lines_of = {tuple(r)[:5]: r.line for r in written.collect()}
+    # "a" + ";;" + ";b" splits after the first two semicolons, so it does read back
+    assert [lines_of[r] for r in rows] == [None, "a;;;b;;t;;d;;u", None, "a;b;;;;t;;d;;u;"]
+    back = D.accepted(written.filter("line is not null"), ";;", keep=("line",))
+    assert {tuple(r)[1:] for r in back.collect()} == {rows[1], rows[3]}
