@@ -140,18 +140,55 @@ def test_licenses(spark):
 
 def test_repeated_lines(spark):
     long = "The quick brown fox jumps over the lazy dog near the old stone bridge every single morning in late summer"
-    rows = [(1, f"{long}\nshort line\nonly here do these words stand", 0), (2, f"short line\n{long.upper()}!\nanother line that stands only once here", 0),
-            (3, long.replace("morning", "mornings"), 0), (4, None, 0), (5, "", 0)]
+    rows = [(1, f"{long}\nshort line\nonly here do these words stand\n\nPage 1", 0), (2, f"short line\n{long.upper()}!\n\nanother line that stands only once here\nPage 2", 0),
+            (3, long.replace("morning", "mornings"), 0), (4, None, 0), (5, "", 0), (6, "今日はとても良い天気ですね", 0), (7, "今日はとても良い天気ですよ", 0)]
     got = {r.doc_id: r for r in lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, at int")).collect()}
     assert got[1].text == rows[0][1] and got[1].n_removed == 0
-    assert got[2].text == "short line\nanother line that stands only once here"
+    assert got[2].text == "\nanother line that stands only once here\nPage 2"
+    assert (got[3].text, got[3].n_removed) == ("", 1)
     assert (got[4].text, got[4].n_lines, got[5].text) == (None, 0, "")
+    assert got[6].n_removed == 0 and got[7].n_removed == 1
+
+
+def word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_repeated_lines_against_brute_force(spark):
+    """Made-up lines of all lengths, each with copies at and around the edge of what counts as near."""
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.choice([1, 2, 3])))
+    made = []
+    for n in [5, 6, 9, 10, 11, 14, 15, 20, 31, 60] * 2:
+        base = [word() for _ in range(n)]
+        made.append(base)
+        for changes in (1, n // 5, n // 5, n // 5 + 1, n // 4 + 1):
+            copy = list(base)
+            for _ in range(changes):
+                at = rng.randrange(len(copy))
+                copy[at:at + 1] = rng.choice([[], [word()], [word()], [copy[at], word()]])
+            made.append(copy)
+    made = [m for m in made if len(m) >= lines.MIN_WORDS]
+    rng.shuffle(made)
+    first = list(range(len(made)))
+    for i, a in enumerate(made):
+        for j in range(i):
+            if first[i] != first[j] and 5 * word_edits(a, made[j]) <= max(len(a), len(made[j])):
+                low, high = sorted((first[i], first[j]))
+                first = [low if f == high else f for f in first]
+    got = lines.without_repeated_lines(spark.createDataFrame([(i, " ".join(m)) for i, m in enumerate(made)], "doc_id long, text string"))
+    assert {r.doc_id for r in got.collect() if r.n_removed} == {i for i, f in enumerate(first) if f != i}
 
 
 def test_repeated_lines_of_very_many_words(spark):
     endless = "over and over " * 25_000
     got = lines.without_repeated_lines(spark.createDataFrame([(1, endless), (2, f"a\n{endless}"), (3, endless + "again")], "doc_id long, text string"))
-    assert {r.doc_id: r.n_removed for r in got.collect()} == {1: 0, 2: 1, 3: 0}
+    assert {r.doc_id: r.n_removed for r in got.collect()} == {1: 0, 2: 1, 3: 1}
 
 
 @pytest.mark.parametrize("operator", [jaccard.jaccard_components, passages.without_repeated_passages, lines.without_repeated_lines, licenses.detect,
