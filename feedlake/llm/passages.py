@@ -45,9 +45,9 @@ def repeated_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         for batch in batches:
             words, bounds = flat(batch["words"])
             starts, found = anchors(words, bounds, window)
-            new = np.flatnonzero(np.append(True, found[1:] != found[:-1])[:len(found)])
-            row = np.searchsorted(bounds, starts[new], "right") - 1
-            yield pa.RecordBatch.from_arrays([pa.array(found[new].view(np.int64)), batch["doc_id"].take(pa.array(row))], ["anchor", "doc_id"])
+            row = np.searchsorted(bounds, starts, "right") - 1
+            new = np.flatnonzero(np.append(True, (found[1:] != found[:-1]) | (row[1:] != row[:-1]))[:len(found)])
+            yield pa.RecordBatch.from_arrays([pa.array(found[new].view(np.int64)), batch["doc_id"].take(pa.array(row[new]))], ["anchor", "doc_id"])
 
     held = written(hashed.mapInArrow(anchored, "anchor long, doc_id long"), "anchors")
     common = held.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("anchor")

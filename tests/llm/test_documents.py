@@ -84,6 +84,13 @@ def test_repeated_passages(docs, texts):
     assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in passages.without_repeated_passages(docs).collect()} == want
 
 
+def test_repeated_passages_of_neighbouring_rows(spark):
+    """Copies of exactly one window, side by side in one partition."""
+    passage = " ".join(f"w{i}" for i in range(50))
+    got = passages.without_repeated_passages(spark.createDataFrame([(i, passage) for i in range(4)], "doc_id long, text string").coalesce(1))
+    assert {r.doc_id: r.n_removed for r in got.collect()} == {0: 0, 1: 50, 2: 50, 3: 50}
+
+
 def test_benchmark_matches(spark, docs, texts):
     items = {"a": " ".join(words(texts[6])[5:40]), "b": texts[8], "short": "Three word, TEXT", "none": None, "empty": "..."}
     bench = spark.createDataFrame(list(items.items()), "item_id string, text string")
