@@ -1,6 +1,7 @@
 """Finding credentials in texts and removing false positives with a random forest.
 
-Candidates are long runs of credential characters. Each is described by its length, its
+Candidates are long runs of credential characters and, after a word such as "password", values
+of any length and any printable signs. Each is described by its length, its
 changes between letter cases and digits, how much of it common letter groups cover, the
 path it may stand in and the words around it. A random forest trained on labelled findings
 then tells credentials from identifiers, checksums and numbers. Everything is a column
@@ -19,12 +20,16 @@ from pyspark.sql import functions as F
 
 from feedlake.llm.store import checkpointed
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,200}(?![A-Za-z0-9+/_-])"
+LONG = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?![A-Za-z0-9+/_-])"
+# Words that name a credential.
+NAMING = r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|(?:api|private|secret|access)[_ -]?key|auth|credential)"
+# A value after such a word ends at a quote or space, without the punctuation before it.
+NAMED = rf"""(?<={NAMING}[^\w/.-]{{1,6}})[!-~&&[^"'`=:>,;\[\](){{}}]][!-~&&[^"'`]]*?(?=[.,;:)\]}}>]*(?:[^!-~]|["'`]|$))"""
 AROUND = 24  # characters on either side
 # Letter groups that are frequent in words and rare in random strings.
 COMMON = "ing|ion|ent|the|and|tio|ter|est|ate|ers|sch|ich|ein|che|der|ung|que|les|men|ado|con|par|com|pro|www"
-# Words that name a credential, and words that name something that only looks like one.
-NAMES = r"(?i)(?:pass(?:word|wd|phrase)?|secret|token|api[_ -]?key|auth|credential|private[_ -]?key)\W{0,6}$"
+NAMES = NAMING + r"\W{0,6}$"
+# Words that name something that only looks like a credential.
 HARMLESS = r"(?i)(?:commit|sha\d*|md5|checksum|digest|etag|uuid|revision|build|order|phone|card)\W{0,6}$"
 FEATURES = ["length", "changes", "digits", "upper", "hex", "covered", "in_path", "named", "harmless", "quoted", "assigned"]
 #: Labelled findings that training reads at most, half of each label.
@@ -41,11 +46,14 @@ def findings(docs: DataFrame) -> DataFrame:
     Returns ``doc_id, start, value, before, after`` and the columns of ``FEATURES``. A null or
     empty text has none; repeated rows are kept; other columns are ignored.
     """
-    found = docs.select("doc_id", "text").filter(F.col("text").rlike(CANDIDATE))
-    between, values = F.split("text", CANDIDATE, -1), F.regexp_extract_all("text", F.lit(CANDIDATE), 0)
-    parts = found.select("doc_id", F.explode(F.arrays_zip(
-        F.sequence(F.lit(0), F.size(values) - 1).alias("i"), values.alias("value"), F.slice(between, 1, F.size(values)).alias("before"),
-        F.slice(between, 2, F.size(values)).alias("after"), _starts(between, values).alias("start"))).alias("x")).select("doc_id", "x.*")
+    text = docs.select("doc_id", "text", F.col("text").rlike(NAMING + r"[^\w/.-]").alias("naming"))
+    # Looking back for a naming word at every place is slow, so only texts that have one are read that way.
+    either = lambda read: F.when(F.col("naming"), read(f"{NAMED}|{LONG}")).otherwise(read(LONG))
+    found = text.filter(F.col("naming") | F.col("text").rlike(LONG)).select(
+        "doc_id", either(lambda p: F.split("text", p, -1)).alias("between"), either(lambda p: F.regexp_extract_all("text", F.lit(p), F.lit(0))).alias("values"))
+    between, values = F.col("between"), F.col("values")
+    parts = found.select("doc_id", F.explode(F.arrays_zip(values.alias("value"), F.slice(between, F.lit(1), F.size(values)).alias("before"),
+        F.slice(between, F.lit(2), F.size(values)).alias("after"), _starts(between, values).alias("start"))).alias("x")).select("doc_id", "x.*")
     cut = parts.select("doc_id", F.col("start").cast("long").alias("start"), "value", F.expr(f"right(before, {AROUND})").alias("before"), F.expr(f"left(after, {AROUND})").alias("after"))
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[a-z]+", "."), "[A-Z]+", ","), "[0-9]+", "#")
     n = F.length("value").cast("double")
