@@ -23,7 +23,7 @@ BASE = {"gnu general public license": "gpl", "apache license": "apache", "cc by"
 # Label, keyword, the licence's names, and its versions (words, so "2.0" is "2 0"), if it has any.
 LICENSES = [
     ("agpl", "affero", "(?:gnu )?affero general public licen[cs]e", ["3", "1"]),
-    ("lgpl", "lesser", "(?:gnu )?(?:lesser|library) general public licen[cs]e", ["3", "2 1", "2"]),
+    ("lgpl", "general public", "(?:gnu )?(?:lesser|library) general public licen[cs]e", ["3", "2 1", "2"]),
     ("gpl", "general public", "(?:gnu )?general public licen[cs]e", ["3", "2", "1"]),
     ("apache", "apache", "apache(?: software)? licen[cs]e", ["2 0", "1 1", "1 0"]),
     ("mpl", "mozilla", "mozilla public licen[cs]e", ["2 0", "1 1", "1 0"]),
@@ -58,7 +58,12 @@ LICENSES = [
 ]
 # How a licence is granted or named, most certain first, with the certainty.
 CONTEXTS = [("(?:is |are )?(?:released|distributed|licensed|available|published) under (?:the )?(?:terms of )?(?:the )?{}", 1.0),
-            ("spdx license identifier {}", 1.0), ("(?:see|read) the {}", 0.7), ("{}", 0.8)]
+            ("(?:see|read) the {}", 0.7), ("{}", 0.8)]
+# What stands before an id in an SPDX line: the tag, or for later ids of an expression, the tag and other ids.
+SPDX = "spdx license identifier"
+TAGS = [f"{SPDX} ", f"(?<={SPDX} [a-z0-9 ]{{1,80}} (?:or|and) )"]
+# Words of SPDX ids that are not those of the label.
+SPDX_IDS = {"psf": "(?:psf|python)", "bsd": "0?bsd"}
 # Passages of licence texts: label, keyword, words.
 PASSAGES = [
     ("mit", "free of charge", "permission is hereby granted free of charge to any person obtaining a copy"),
@@ -74,6 +79,15 @@ PASSAGES = [
 def rules() -> list[tuple[str, str, str, float]]:
     """``label, keyword, pattern, certainty`` of every rule, the most specific first."""
     out = [(label, keyword, words, 1.0) for label, keyword, words in PASSAGES]
+    for tag in TAGS:
+        for label, versions in {label: versions for label, _, _, versions in reversed(LICENSES)}.items():
+            name = SPDX_IDS.get(label, label.replace("-", " "))
+            out += [(f"{label}-{v.replace(' ', '.')}", SPDX, f"{tag}{name} {v}(?: 0)?(?: only| or later)?", 1.0) for v in versions]
+            out.append((label, SPDX, f"{tag}{name}", 0.9))
+        # Some write the licence's name instead of its id.
+        for label, _, name, versions in LICENSES:
+            out += [(f"{label}-{v.replace(' ', '.')}", SPDX, f"{tag}{name}(?: version| v)? v?{v}(?: 0)?", 1.0) for v in versions]
+            out.append((label, SPDX, f"{tag}{name}", 0.9))
     for context, certainty in CONTEXTS:
         for label, keyword, name, versions in LICENSES:
             out += [(f"{label}-{v.replace(' ', '.')}", keyword, context.format(f"{name}(?: version| v)? v?{v}(?: 0)?"), certainty) for v in versions]
