@@ -14,9 +14,12 @@ the ids of whole sequences, whose checksums are taken where they are tokenized.
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -33,16 +36,26 @@ DIMENSIONS, BITS = 3, 10
 CACHED_PIECES = 400_000
 
 
+class Vocabulary(NamedTuple):
+    """The content of a rank file in tiktoken's format, and the ids of tokens that stand for whole strings."""
+
+    ranks: bytes
+    added: dict[str, int]
+
+
 class Encoder(dict):
     """Token ids of texts; the ids of each distinct piece are computed once per task."""
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, added: dict[str, int]):
         import regex
         import tiktoken
 
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.bpe = tiktoken.Encoding("bytes", pat_str=PIECES, mergeable_ranks=merges, special_tokens={})
         self.find = regex.compile(PIECES).findall
+        self.added = added
+        # Texts are split at added tokens before anything else, at the longest where several begin.
+        self.split = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")").split if added else lambda text: [text]
         self.forget()
 
     def forget(self) -> None:
@@ -51,7 +64,7 @@ class Encoder(dict):
 
     def __missing__(self, piece: str) -> int:
         self[piece] = at = len(self.ids)
-        self.ids.append(self.bpe.encode_ordinary(piece))
+        self.ids.append([self.added[piece]] if piece in self.added else self.bpe.encode_ordinary(piece))
         return at
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +73,8 @@ class Encoder(dict):
         self.ids.append([END])
         found, ends = [], [0]
         for text in texts:
-            found += map(self.__getitem__, self.find(text))
+            for i, part in enumerate(self.split(text)):
+                found += map(self.__getitem__, [part] if i % 2 else self.find(part))
             found.append(self[""])
             ends.append(len(found))
         sizes = np.fromiter(map(len, self.ids), np.int64, len(self.ids))
@@ -115,18 +129,18 @@ def _crc(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
 
-def pack(docs: DataFrame, ranks: bytes, length: int = 1024) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: Vocabulary, length: int = 1024) -> DataFrame:
     """Cut ``docs`` (``doc_id``, ``text``) into pieces and place them in sequences of ``length`` tokens.
 
-    ``ranks`` is the content of a vocabulary file in tiktoken's format. Returns a row per
+    :func:`read_vocabulary` gives ``vocabulary``. Returns a row per
     piece: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``. A null or
     empty text has one token, the end mark. Repeated rows are packed as often as they occur;
     an empty table gives no rows; other columns are ignored.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
+    shipped = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     def tokenized(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(vocabulary.value)
+        encoder = Encoder(*shipped.value)
         for frame in frames:
             for at in range(0, len(frame), 500):
                 part = frame.iloc[at:at + 500]
@@ -177,10 +191,16 @@ def pack_documents(spark: SparkSession, tables_dir: str, vocabulary: str | None
     ``vocabulary`` is the path of a tiktoken rank file, by default ``byte_bpe_50k.tiktoken``
     in the folder that the environment variable TOKENIZER_DIR names.
     """
-    return pack(table(spark, tables_dir, "documents"), read_ranks(vocabulary))
+    return pack(table(spark, tables_dir, "documents"), read_vocabulary(vocabulary))
 
 
-def read_ranks(vocabulary: str | None = None) -> bytes:
+def read_vocabulary(vocabulary: str | None = None) -> Vocabulary:
+    """The rank file, and the added tokens of the tokenizer file (``.json``) of the same name, if there is one."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:
-        return file.read()
+        ranks = file.read()
+    tokenizer, added = f"{os.path.splitext(path)[0]}.json", {}
+    if os.path.exists(tokenizer):
+        with open(tokenizer, encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return Vocabulary(ranks, added)

@@ -112,12 +112,16 @@ def test_benchmark_matches(spark, docs, texts):
     assert {r.doc_id for r in kept.collect()} == {i for i, (_, hit) in want.items() if not hit}
 
 
-def test_packing_is_a_round_trip(docs, texts):
+def test_packing_is_a_round_trip(spark, docs, texts):
     from tokenizers import Tokenizer
 
+    # Made-up texts that hold the vocabulary's added token.
+    marked = {1000: "One  <|endoftext|> two!<|endoftext|><|endoftext|>\n", 1001: "<|endoftext|>", 1002: "<|endoftext"}
+    texts = texts | marked
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(list(marked.items()), "doc_id long, text string"))
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ids = {i: np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], "<u4") for i, t in texts.items()}
-    pieces = packing.pack(docs, packing.read_ranks(), length=64).collect()
+    pieces = packing.pack(docs, packing.read_vocabulary(), length=64).collect()
     filled, covered = {}, {}
     for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
         assert p.offset == filled.get(p.sequence_id, 0)
@@ -199,6 +203,6 @@ def test_repeated_lines_of_very_many_words(spark):
 
 
 @pytest.mark.parametrize("operator", [jaccard.jaccard_components, passages.without_repeated_passages, lines.without_repeated_lines, licenses.detect,
-                                      lambda d: packing.pack(d, packing.read_ranks())])
+                                      lambda d: packing.pack(d, packing.read_vocabulary())])
 def test_empty_table(docs, operator):
     assert operator(docs.limit(0)).count() == 0
