@@ -16,10 +16,12 @@ from __future__ import annotations
 
 import contextlib
 import os
+import re
 import struct
 import uuid
-import zlib
+from array import array
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -40,64 +42,75 @@ DOCUMENTS_MAGIC, TABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB
 HAS_CHECKSUMS = 1 << 7
 NO_ID = np.iinfo(np.int64).min  # stands for a null document id
 KNOWN_WORDS = 1_000_000
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 
 
 class WordEncoder:
     """Token ids of texts whose words are encoded on their own, each distinct word once.
 
-    This fits tokenizers that drop white space, as then no token spans two words.
+    This fits tokenizers over bytes that ignore white space and case and whose tokens don't span
+    letters and signs. So capitals are made small, and a full stop or comma is set apart from the
+    letter before it, which leaves fewer distinct words. Those of Latin letters go straight to the
+    tokenizer's merges; all others take its full way.
     """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs as many tasks as there are cores
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, np.ndarray] = {}
+        self.merge = self.tokenizer.model.tokenize
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.latin = {letter: as_bytes(chr(letter))[0][0] for letter in range(0xC0, 0x180)}
+        self.plain = re.compile("[a-zA-Z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u017F]+").fullmatch
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.ends = array("I"), array("q", [0])
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        """Where in ``ends`` each word's ids begin; new words are added."""
+        known, merge, latin = self.known, self.merge, self.latin
+        for word in [w for w in words if w not in known]:
+            if self.plain(word):
+                self.ids.extend([t.id for t in merge(word if word.isascii() and word.islower() else word.lower().translate(latin))])
+            else:
+                self.ids.extend(self.tokenizer.encode(word, add_special_tokens=False).ids)
+            known[word] = len(self.ends) - 1
+            self.ends.append(len(self.ids))
+        return np.array([known[w] for w in words], np.int64)
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by ``end``, and where each text's begin (one more than texts)."""
-        lists = pc.ascii_split_whitespace(texts)
+        small = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))  # "<|" begins marks, whose case counts
+        lists = pc.ascii_split_whitespace(pc.replace_substring_regex(small, "([a-z])([.,])", r"\1 \2"))
         words = pc.list_flatten(lists).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        missing = [w for w in distinct if w not in self.known]
-        if len(self.known) + len(missing) > KNOWN_WORDS:
-            self.known, missing = {}, distinct
-        self.known.update((w, np.array(e.ids, np.uint32)) for w, e in zip(
-            missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False), strict=True))
-        ids_of = [self.known[w] for w in distinct] + [np.array([end], np.uint32)]
-        sizes = np.fromiter(map(len, ids_of), np.int64, len(ids_of))
-        starts = np.cumsum(sizes) - sizes
-        # the end mark counts as a word after each text's last one
-        bounds = np.cumsum(np.append(0, pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)))
-        placed = np.insert(words.indices.to_numpy(zero_copy_only=False).astype(np.int64), bounds[1:], len(distinct))
-        long = sizes[placed]
-        before = np.cumsum(long) - long
-        ids = np.concatenate(ids_of)[np.repeat(starts[placed] - before, long) + np.arange(int(long.sum()))]
-        return ids, np.append(before, long.sum())[bounds + np.arange(len(bounds))]
-
-
-def encoded(docs: DataFrame, tokenizer: str, end: int = END) -> DataFrame:
-    """``doc_id, ids``: the token ids of each text and the end mark, as little-endian bytes.
-
-    ``tokenizer`` is the content of a file of the tokenizers library whose tokens don't span white space.
-    """
-    shipped = docs.sparkSession.sparkContext.broadcast(tokenizer)
-
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shipped.value)
-        for batch in batches:
-            sizes, at = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False).astype(np.int64)), 0
-            while at < len(batch):
-                to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + BLOCK_BYTES, "right")))
-                part = batch.slice(at, to - at)
-                ids, bounds = encoder.encode(part["text"], end)
-                packed = pa.BinaryArray.from_buffers(pa.binary(), len(part), [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids)])
-                yield pa.RecordBatch.from_arrays([part["doc_id"], packed], ["doc_id", "ids"])
-                at = to
-
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(each, "doc_id long, ids binary")
+        if len(self.known) > KNOWN_WORDS:
+            self.forget()
+        places = self._places(words.dictionary.to_pylist())
+        ends = np.array(self.ends)
+        # The end mark counts as a word after each text's last one.
+        bounds = np.cumsum(np.append(0, pc.list_value_length(lists)))
+        starts = np.insert(ends[places][words.indices], bounds[1:], len(self.ids))
+        sizes = np.insert(np.diff(ends)[places][words.indices], bounds[1:], 1)
+        before = np.cumsum(sizes) - sizes
+        ids = np.append(np.array(self.ids), np.uint32(end))[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))]
+        return ids, np.append(before, sizes.sum())[bounds + np.arange(len(bounds))]
+
+
+def encoded(batches: Iterator[pa.RecordBatch], tokenizer: str, end: int) -> Iterator[tuple[int, bytes]]:
+    """Each document's id and the ids of its tokens and the end mark, as little-endian bytes."""
+    encoder = WordEncoder(tokenizer)
+    for batch in batches:
+        sizes, at = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False).astype(np.int64)), 0
+        while at < len(batch):
+            to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + BLOCK_BYTES, "right")))
+            ids, bounds = encoder.encode(batch["text"].slice(at, to - at), end)
+            for doc_id, a, b in zip(batch["doc_id"].slice(at, to - at).fill_null(int(NO_ID)).to_pylist(), bounds, bounds[1:], strict=False):
+                yield doc_id, ids[a:b].astype("<u4").tobytes()
+            at = to
 
 
 def _skippable(magic: int, content: bytes) -> bytes:
@@ -178,6 +191,8 @@ def read_documents(file, contents: Contents, rows: Iterable[int]) -> Iterator[np
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end: int = END) -> DataFrame:
     """Write the token ids of ``docs`` (``doc_id``, ``text``) to files in ``folder``, in ascending order of ``doc_id``.
 
+    ``tokenizer`` is the content of a file of the tokenizers library, of the kind that :class:`WordEncoder` fits.
+
     ``folder`` is new and can be reached from every executor. Returns a row per file, in order:
     ``file, n_docs, n_ids, ids_before``. Null and empty texts have the end mark alone. Repeated
     rows are written as often as they occur; documents without an id come first; an empty table
@@ -185,10 +200,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end: int = E
     renames its file when it is whole, so a task that runs again leaves the same files.
     """
     spark = docs.sparkSession
-    ordered = written(encoded(docs, tokenizer, end), "token-ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    shipped = spark.sparkContext.broadcast(tokenizer)
+    ordered = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for b in batches for row in zip(b["doc_id"].fill_null(int(NO_ID)).to_pylist(), b["ids"].to_pylist(), strict=True))
+        rows = encoded(batches, shipped.value, end)
         first = next(rows, None)
         if first is None:
             return
@@ -198,7 +214,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end: int = E
         draft = f"{path}/_{name}-{uuid.uuid4().hex}"
         try:
             with store.open_output_stream(draft, compression=None) as out:
-                n_docs, n_ids = write_file(out, (row for part in ([first], rows) for row in part))
+                n_docs, n_ids = write_file(out, chain([first], rows))
             store.move(draft, f"{path}/{name}")
         except BaseException:
             with contextlib.suppress(OSError):
