@@ -94,6 +94,11 @@ def nfkc(s: pd.Series) -> pd.Series:
     return s.map(lambda x: None if x is None else unicodedata.normalize("NFKC", x))
 
 
+def all_words(c: Column) -> Column:
+    """Words of a text in order: NFKC, lower case, maximal runs of letters and decimal digits."""
+    return F.regexp_extract_all(F.lower(nfkc(c)), F.lit(r"([\p{L}\p{Nd}]+)"), 1)
+
+
 def words(c: Column) -> Column:
-    """Distinct words of a text: NFKC, lower case, maximal runs of letters and decimal digits."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(nfkc(c)), F.lit(r"([\p{L}\p{Nd}]+)"), 1))
+    """Distinct words of a text, as :func:`all_words` finds them."""
+    return F.array_distinct(all_words(c))

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlake.functions.values import utc_hour
 from feedlake.schemas import FEED_FLAGS
 
 FILTER_KEY = "filterString"
@@ -46,31 +47,21 @@ def apply_updates(flags: DataFrame, updates: DataFrame) -> DataFrame:
     return untouched.select("key", "value", "set_at").unionByName(changed)
 
 
-# Largest settings history embedded into a plan as a literal; a settings table
-# changes a few times a day, so this bound is never near in practice.
-MAX_HISTORY = 10_000
+def in_force(rows: DataFrame, flags: DataFrame, updates: DataFrame, key: str, name: str) -> DataFrame:
+    """``rows`` with column ``name``: the setting of ``key`` that was in force at ``fetched_at``.
 
-
-def keyword_at(t: Column, flags: DataFrame, updates: DataFrame, key: str = FILTER_KEY) -> Column:
-    """The setting of ``key`` in force at time ``t``, as a column expression.
-
-    The history of one key is a settings log, not data: it is counted, checked
-    against :data:`MAX_HISTORY`, read once and embedded into the plan as a sorted
-    literal array, so each article finds its keyword with a JVM-side lookup and no
-    join or shuffle. Before the first change the smallest stored value holds; a
-    NULL change means no keyword.
+    Before the first change the smallest stored value holds; a NULL change means no value. The
+    history becomes intervals that begin at a change or at the start of an hour in which rows were
+    fetched, so each row finds its interval among those of its hour, by an equi-join. There are
+    as many intervals as changes and hours.
     """
-    changes = updates.filter(F.col("key") == F.lit(key)).select(
-        F.unix_micros("updated_at").alias("at"), "change_id", "value")
-    n = changes.count()
-    if n > MAX_HISTORY:
-        raise ValueError(f"{n} changes of {key!r}: compact the settings history before replaying it")
-    history = sorted((r["at"], r["change_id"], r["value"]) for r in changes.collect())
-    base = F.lit(lookup_value(flags, key)).cast("string")
-    if not history:
-        return base
-    log = F.array(*[F.struct(F.lit(at).cast("long").alias("at"), F.lit(v).cast("string").alias("value"))
-                    for at, _, v in history])
-    at = F.unix_micros(t)
-    applied = F.filter(log, lambda c: c["at"] <= at)
-    return F.when(F.size(applied) > 0, F.element_at(applied, -1)["value"]).otherwise(base)
+    hour = utc_hour(F.col("fetched_at"))
+    changes = updates.filter(F.col("key") == F.lit(key)).select(F.col("updated_at").alias("since"), "change_id", F.struct("value").alias("setting"))
+    stored = smallest_value(flags, key).select(F.timestamp_micros(F.lit(-(2**62))).alias("since"), F.lit(None).cast("long").alias("change_id"), F.struct("value").alias("setting"))
+    hours = rows.select(hour.alias("since")).distinct()
+    in_order = Window.orderBy("since", F.col("change_id").asc_nulls_first())
+    intervals = changes.unionByName(stored).unionByName(hours, allowMissingColumns=True).select(
+        "since", F.lead("since").over(in_order).alias("until"), F.last("setting", ignorenulls=True).over(in_order).alias("setting"))
+    found = intervals.select(utc_hour(F.col("since")).alias("_hour"), "since", "until", F.col("setting.value").alias(name))
+    t = F.col("fetched_at")
+    return rows.withColumn("_hour", hour).join(found, "_hour").filter((F.col("since") <= t) & (F.col("until").isNull() | (t < F.col("until")))).drop("_hour", "since", "until")

@@ -113,6 +113,14 @@ def staged_rewrite(spark: SparkSession, name: str, new_content: DataFrame) -> st
     return new
 
 
+def replace_content(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Make ``rows`` the content of table ``name``, new or not, and return the table."""
+    if not table_exists(spark, name) and latest_version(spark, name) is None:
+        return spark.table(open_table(spark, name, lambda: rows))
+    staged_rewrite(spark, open_table(spark, name, lambda: rows), rows)
+    return spark.table(name)
+
+
 def write_quarantine(spark: SparkSession, rows: DataFrame, path: str | None, name: str) -> str:
     """Write rejected rows (with their reason) to ``path`` or a fresh shared folder."""
     target = path or run_dir(spark, name)

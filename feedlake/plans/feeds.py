@@ -175,14 +175,14 @@ def render_links(spark: SparkSession, tables_dir: str) -> DataFrame:
                        X.safe_link(F.col("url"), F.col("title")).alias("safe_link"))
 
 
-def _html_sql(c: str) -> str:
+def html_sql(c: str) -> str:
     return (f"replace(replace(replace(replace(replace({c}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), "
             f"'\"', '&quot;'), '''', '&#39;')")
 
 
 RENDER_LINKS_SQL = "WITH " + ARTICLE_ROWS_SQL + f"""
 SELECT response_id, position, '<a href=' || url || '>' || title || '</a>',
-  '<a href="' || {_html_sql('url')} || '">' || {_html_sql('title')} || '</a>'
+  '<a href="' || {html_sql('url')} || '">' || {html_sql('title')} || '</a>'
 FROM articles"""
 
 

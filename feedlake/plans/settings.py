@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from feedlake.functions import text as X
 from feedlake.operators import flags as FL
+from feedlake.operators import responses as R
 from feedlake.operators import tables as T
-from feedlake.plans.feeds import ARTICLE_ROWS_SQL, feed_articles
+from feedlake.plans.feeds import ARTICLE_ROWS_SQL, feed_articles, responses
+from feedlake.plans.store import new_by_url
 from feedlake.schemas import FEED_ARTICLE_FIELDS, FEED_FLAGS
-from feedlake.sources.tables import table_path
+from feedlake.sources.tables import read_table, table_path
 from feedlake.workspace import unique_name
 
 
@@ -80,10 +82,11 @@ def filter_by_flag_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles filtered by the keyword that was in force when their fetch ran."""
     flags = seed_flags(spark, tables_dir)
     updates = spark.read.parquet(table_path(tables_dir, "flag_updates"))
-    keyword = FL.keyword_at(F.col("fetched_at"), flags, updates)
-    arts = feed_articles(spark, tables_dir, keep=("response_id", "fetched_at"), fields=("title", "description"),
-                         where=keyword.isNull() | X.mentions(keyword))
-    return arts.select("response_id", "position", keyword.alias("keyword"), "title", "description")
+    # The log's fetch times are narrow, so the hours they fall in are found without parsing bodies.
+    fetches = FL.in_force(R.distinct_fetches(responses(spark, tables_dir, parse=False), ["fetched_at"]), flags, updates, FL.FILTER_KEY, "keyword")
+    arts = feed_articles(spark, tables_dir, keep=("response_id",), fields=("title", "description"))
+    keyword = F.col("keyword")
+    return arts.join(fetches, "response_id").filter(keyword.isNull() | X.mentions(keyword)).select("response_id", "position", "keyword", "title", "description")
 
 
 FILTER_BY_FLAG_AS_OF_SQL = "WITH " + ARTICLE_ROWS_SQL + """,
@@ -125,3 +128,38 @@ STORE_FILTERED_ARTICLES_SQL = "WITH " + ARTICLE_ROWS_SQL + """,
 kw AS (SELECT min(value) AS k FROM feed_flags WHERE key = 'filterString')
 SELECT DISTINCT title, description FROM articles, kw
 WHERE coalesce(contains(title, kw.k), false) OR coalesce(contains(description, kw.k), false)"""
+
+
+def collect_by_settings(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Store the matching articles of the fetches that the settings asked for, each url once.
+
+    A fetch counts when its source was the one named by the ``source`` setting in force at the time;
+    its articles match the keyword in force then. Only bodies of such fetches are parsed. Running
+    again with the same ``target`` adds nothing.
+    """
+    flags, updates = seed_flags(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "flag_updates"))
+    log = responses(spark, tables_dir, parse=False)
+    fetches = FL.in_force(R.distinct_fetches(log, ["source_id", "fetched_at"]), flags, updates, "source", "source")
+    named = fetches.join(read_table(spark, tables_dir, "feed_sources").select("source_id", "source"), ["source_id", "source"])
+    asked = FL.in_force(named, flags, updates, FL.FILTER_KEY, "keyword").select("response_id", "keyword").checkpoint(eager=True)
+    bodies = log.join(asked, "response_id", "left_semi")
+    arts = R.article_rows(bodies, ("response_id", "source_id", "fetched_at"), ("url", "title", "description"), dedupe=False).join(asked, "response_id")
+    matching = arts.filter(F.col("keyword").isNull() | X.mentions(F.col("keyword")))
+    name = T.open_empty(spark, target or unique_name("collected_articles"), "url string, response_id bigint, position int, source_id bigint, keyword string, title string, description string")
+    T.append_by_name(new_by_url(matching, spark.table(name), ["fetched_at", "response_id", "position"]), name)
+    spark.sql(f"REFRESH TABLE {name}")
+    return spark.table(name)
+
+
+def _in_force_sql(key: str) -> str:
+    changes = f"flag_updates u WHERE u.key = '{key}' AND u.updated_at <= a.fetched_at"
+    return f"""CASE WHEN EXISTS (SELECT 1 FROM {changes}) THEN (SELECT value FROM {changes} ORDER BY updated_at DESC, change_id DESC LIMIT 1)
+    ELSE (SELECT min(value) FROM feed_flags WHERE key = '{key}') END"""
+
+
+COLLECT_BY_SETTINGS_SQL = "WITH " + ARTICLE_ROWS_SQL + f""",
+tagged AS (SELECT a.*, {_in_force_sql("filterString")} AS keyword, {_in_force_sql("source")} AS chosen FROM articles a),
+m AS (SELECT t.* FROM tagged t JOIN feed_sources s ON t.source_id = s.source_id AND s.source = t.chosen
+      WHERE keyword IS NULL OR contains(title, keyword) OR contains(description, keyword))
+SELECT url, response_id, position, source_id, keyword, title, description
+FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at, response_id, position) AS k FROM m) WHERE k = 1"""

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from feedlake.functions import text as X
 from feedlake.functions.values import utc_date
 from feedlake.operators import responses as R
+from feedlake.operators.fetching import fetch_into
 from feedlake.operators.flags import smallest_value
 from feedlake.plans.feeds import ARTICLE_ROWS_SQL, FETCH_REASONS_SQL, responses
-from feedlake.sources.tables import read_table
+from feedlake.schemas import FEED_RESPONSES
+from feedlake.sources.http import Fetcher, http_fetcher
+from feedlake.sources.tables import read_table, table_path
+from feedlake.workspace import run_dir
 
 
 def request_url(endpoint: Column, source: Column, sort_by: Column) -> Column:
@@ -144,29 +148,33 @@ FROM feed_sources s
 WHERE s.active AND NOT EXISTS (SELECT 1 FROM articles a WHERE a.source_id = s.source_id)"""
 
 
-def fetch_feeds(spark: SparkSession, tables_dir: str, transport=None, key_env: str | None = "FEED_API_KEY",
-                on_error: str = "record") -> DataFrame:
+def fetch_feeds(spark: SparkSession, tables_dir: str, fetcher: Fetcher | None = None) -> DataFrame:
     """GET every active source's request URL on the executors: status, trimmed body or error."""
-    from feedlake.sources import http
+    requests = build_requests(spark, tables_dir).repartition(spark.sparkContext.defaultParallelism)
+    return (fetcher or http_fetcher())(requests)
 
-    key = http.env_key(key_env) if key_env else None
-    return http.fetch(build_requests(spark, tables_dir), transport or http.urllib_transport, key_provider=key,
-                      on_error=on_error, concurrency=spark.sparkContext.defaultParallelism)
 
+def fetch_feed_bodies(spark: SparkSession, tables_dir: str, folder: str | None = None, fetcher: Fetcher | None = None) -> DataFrame:
+    """Fetch every active source once and store the answers as a fetch log of its own.
 
-def fetch_feed_bodies(spark: SparkSession, tables_dir: str, out_path: str | None = None, transport=None,
-                      key_env: str | None = "FEED_API_KEY") -> DataFrame:
-    """Fetch every active source once and store the raw bodies for later parsing.
-
-    The fetch runs exactly once: its result is written to ``out_path`` (a fresh
-    shared folder by default) and every later read, parse or count reads that
-    copy, so showing and saving can never see two different fetches.
+    It lies in ``folder`` (a fresh shared one by default) under the name that all jobs on
+    fetched bodies look for, so any of them can be given that folder.
     """
-    from feedlake.workspace import run_dir
+    path = table_path(folder or run_dir(spark, "fetched_bodies"), "feed_responses")
+    fetch_into(path, build_requests(spark, tables_dir), fetcher or http_fetcher(), attempts=1)
+    return spark.read.schema(FEED_RESPONSES).parquet(path)
+
 
-    path = out_path or run_dir(spark, "fetched_bodies")
-    fetch_feeds(spark, tables_dir, transport, key_env).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+def fetch_into_log(spark: SparkSession, tables_dir: str, fetcher: Fetcher | None = None, attempts: int = 5,
+                   log: str | None = None) -> DataFrame:
+    """Fetch every active source, retry what failed, and append all attempts to the fetch log.
+
+    A request is sent again, up to ``attempts`` times in all, when it had no answer, too many were
+    sent, or the server failed. ``log`` is the folder of the log, by default the one in
+    ``tables_dir``. Returns a row per attempt.
+    """
+    rows = fetch_into(log or table_path(tables_dir, "feed_responses"), build_requests(spark, tables_dir), fetcher or http_fetcher(), attempts)
+    return rows.select("response_id", "source_id", "attempt", "request_url", "fetched_at", "received_at", "http_status", "body")
 
 
 def source_daily_health(spark: SparkSession, tables_dir: str) -> DataFrame:

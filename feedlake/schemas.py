@@ -38,6 +38,8 @@ FEED_FLAGS = _struct(("key", S), ("value", S), ("set_at", TS))
 
 FLAG_UPDATES = _struct(("change_id", L), ("key", S), ("value", S), ("updated_at", TS))
 
+SUBJECT_ARTICLES = _struct(("article_id", L), ("fetched_at", TS), ("title", S), ("description", S))
+
 DOCUMENTS = _struct(("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_chars", L))
 
 TABLES = {
@@ -48,6 +50,7 @@ TABLES = {
     "record_requests": RECORD_REQUESTS,
     "feed_flags": FEED_FLAGS,
     "flag_updates": FLAG_UPDATES,
+    "subject_articles": SUBJECT_ARTICLES,
     "documents": DOCUMENTS,
 }
 

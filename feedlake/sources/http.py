@@ -12,6 +12,7 @@ The transport is injectable: any picklable callable ``(url, timeout) ->
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import os
 import urllib.error
 import urllib.parse
@@ -23,8 +24,11 @@ from pyspark.sql import DataFrame
 
 Transport = Callable[[str, float], tuple[int | None, str]]
 
-FETCH_SCHEMA = ("source_id long, url string, http_status int, body string, error string, "
-                "fetched_at timestamp")
+# What asks for ``source_id, url`` and further columns that number the request, and returns each row with its
+# answer: ``http_status, body, error, fetched_at``. Jobs that fetch take one, so tests and replays need no network.
+Fetcher = Callable[[DataFrame], DataFrame]
+
+ANSWER = "http_status int, body string, error string, fetched_at timestamp"
 
 
 def urllib_transport(url: str, timeout: float) -> tuple[int | None, str]:
@@ -71,7 +75,7 @@ def _fetcher(transport: Transport, key_provider: Callable[[], str | None] | None
         key = key_provider() if key_provider else None
         for pdf in batches:
             out = []
-            for source_id, url in zip(pdf["source_id"], pdf["url"]):
+            for url in pdf["url"]:
                 now = dt.datetime.now(dt.timezone.utc)
                 try:
                     status, body = transport(_with_key(url, key, key_param), timeout)
@@ -82,8 +86,9 @@ def _fetcher(transport: Transport, key_provider: Callable[[], str | None] | None
                     error = error.replace(key, "***").replace(urllib.parse.quote_plus(key), "***")
                 if error and on_error == "fail":
                     raise RuntimeError(f"fetch of {url} failed: {error}")
-                out.append((source_id, url, status, java_trim(body), error, now))
-            yield pd.DataFrame(out, columns=["source_id", "url", "http_status", "body", "error", "fetched_at"])
+                out.append((status, java_trim(body), error, now))
+            answers = pd.DataFrame(out, columns=["http_status", "body", "error", "fetched_at"], index=pdf.index)
+            yield pd.concat([pdf, answers.astype({"http_status": "Int32"})], axis=1)
 
     return fetch
 
@@ -91,7 +96,7 @@ def _fetcher(transport: Transport, key_provider: Callable[[], str | None] | None
 def fetch(requests: DataFrame, transport: Transport = urllib_transport,
           key_provider: Callable[[], str | None] | None = None, key_param: str = "apiKey", timeout: float = 30.0, on_error: str = "fail",
           concurrency: int | None = None) -> DataFrame:
-    """Fetch each ``(source_id, url)`` row; returns status, trimmed body, error and fetch time.
+    """Fetch the ``url`` of each row; returns the rows with status, trimmed body, error and fetch time.
 
     ``on_error='fail'`` fails the task on an error or a status of 300 and above;
     ``on_error='record'`` keeps going and puts the reason in ``error``.
@@ -101,7 +106,14 @@ def fetch(requests: DataFrame, transport: Transport = urllib_transport,
     """
     if on_error not in ("fail", "record"):
         raise ValueError("on_error must be 'fail' or 'record'")
-    reqs = requests.select("source_id", "url")
-    if concurrency:
-        reqs = reqs.repartition(concurrency)
-    return reqs.mapInPandas(_fetcher(transport, key_provider, key_param, timeout, on_error), FETCH_SCHEMA)
+    reqs = requests.repartition(concurrency) if concurrency else requests
+    asked = ", ".join(f"`{name}` {kind}" for name, kind in requests.dtypes)
+    return reqs.mapInPandas(_fetcher(transport, key_provider, key_param, timeout, on_error), f"{asked}, {ANSWER}")
+
+
+def http_fetcher(key_env: str | None = "FEED_API_KEY", **options) -> Fetcher:
+    """A fetcher over HTTP that records failures; the key is in environment variable ``key_env`` of the executors.
+
+    ``options`` are those of :func:`fetch`.
+    """
+    return functools.partial(fetch, key_provider=env_key(key_env) if key_env else None, on_error="record", **options)
