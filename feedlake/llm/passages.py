@@ -39,6 +39,7 @@ def anchors(words: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndar
 
 def repeated_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id, spans``: where the words begin and end that a repeated window covers, in order and apart."""
+    docs = docs.select("doc_id", "text")
     hashed = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

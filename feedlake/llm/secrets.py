@@ -72,21 +72,31 @@ def _starts(between: Column, values: Column) -> Column:
         (s["end"] + x["b"] + x["v"]).alias("end"), F.concat(s["all"], F.array(s["end"] + x["b"])).alias("all")), lambda s: s["all"])
 
 
-def fit(labelled: DataFrame, trained: int = TRAINED) -> PipelineModel:
-    """Train on ``labelled``: the columns of ``findings`` and ``secret`` (1 or 0). At most ``trained`` rows are used."""
+def fit(labelled: DataFrame, trained: int = TRAINED) -> PipelineModel | None:
+    """Train on ``labelled``: the columns of ``findings`` and ``secret`` (1 or 0). At most ``trained`` rows are used.
+
+    Without rows of both kinds nothing can be learned, and there is no model.
+    """
     order = F.xxhash64("value", "before")
     rows = checkpointed(labelled.select(*FEATURES, F.col("secret").cast("double").alias("secret"), order.alias("o")))
     some = rows.filter("secret = 1").orderBy("o").limit(trained // 2).unionAll(rows.filter("secret = 0").orderBy("o").limit(trained // 2))
+    if rows.select("secret").distinct().count() < 2:
+        return None
     forest = RandomForestClassifier(labelCol="secret", featuresCol="features", numTrees=40, maxDepth=8, seed=17)
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(some)
 
 
-def scan(docs: DataFrame, model: PipelineModel) -> DataFrame:
+def scan(docs: DataFrame, model: PipelineModel | None) -> DataFrame:
     """:func:`judged` for every candidate in ``docs``."""
     return judged(findings(docs), model)
 
 
-def judged(found: DataFrame, model: PipelineModel) -> DataFrame:
-    """Each of ``found`` (rows of :func:`findings`) with the ``score`` that it is a credential, and ``secret``, whether it is likelier than not."""
+def judged(found: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Each of ``found`` (rows of :func:`findings`) with the ``score`` that it is a credential, and ``secret``, whether it is likelier than not.
+
+    Without a model no finding can be ruled out: all scores are 1.
+    """
+    if model is None:
+        return found.select("doc_id", "start", "value", F.lit(1.0).alias("score"), F.lit(True).alias("secret"))
     score = vector_to_array("probability")[1]
     return model.transform(found).select("doc_id", "start", "value", score.alias("score"), (score >= 0.5).alias("secret"))

@@ -129,8 +129,11 @@ def calibrate(logits: np.ndarray, labels: np.ndarray, language: np.ndarray) -> n
                      for k in range(len(FUNCTION_WORDS) + 1)])
 
 
-def fit(docs: DataFrame, labels: DataFrame, trained: int = TRAINED) -> tuple[Network, np.ndarray]:
-    """Train on at most ``trained`` texts of each label; half as many more set the thresholds."""
+def fit(docs: DataFrame, labels: DataFrame, trained: int = TRAINED) -> tuple[Network, np.ndarray] | None:
+    """Train on at most ``trained`` texts of each label; half as many more set the thresholds.
+
+    Without labelled texts of both kinds nothing can be learned, and there is no model.
+    """
     known = labels.filter(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = F.xxhash64("doc_id")
     most = trained + trained // 2
@@ -141,14 +144,19 @@ def fit(docs: DataFrame, labels: DataFrame, trained: int = TRAINED) -> tuple[Net
     place = rows.groupby("toxic").cumcount().to_numpy()
     learn = place < 2 / 3 * np.bincount(y, minlength=2)[y]
     if not len(rows) or y[learn].min() == y[learn].max():
-        raise ValueError("training needs labelled texts of both classes")
+        return None
     network = Network(Texts(rows["text"][learn].tolist()), y[learn])
     rest = Texts(rows["text"][~learn].tolist() or [""])
     return network, calibrate(network.logits(rest)[:(~learn).sum()], y[~learn], rest.language[:(~learn).sum()])
 
 
-def score(docs: DataFrame, model: tuple[Network, np.ndarray]) -> DataFrame:
-    """``doc_id, score`` of every row; 0.5 is the threshold of the text's language. Null is scored as an empty text."""
+def score(docs: DataFrame, model: tuple[Network, np.ndarray] | None) -> DataFrame:
+    """``doc_id, score`` of every row; 0.5 is the threshold of the text's language. Null is scored as an empty text.
+
+    Without a model no text counts as toxic: all scores are 0.
+    """
+    if model is None:
+        return docs.select("doc_id", F.lit(0.0).alias("score"))
     sent = shared(docs.sparkSession, model)
 
     def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
