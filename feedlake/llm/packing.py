@@ -18,11 +18,15 @@ import json
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +37,11 @@ from feedlake.llm.store import checkpointed, table, written
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = 0
 DIMENSIONS, BITS = 3, 10
-CACHED_PIECES = 400_000
+KNOWN_WORDS = 600_000
+BLOCK = 500  # texts that are encoded in one go
+BARE = "\x01"  # begins words that no space stands before
+#: Runs of white space that pieces may divide elsewhere than before their last character.
+ODD_SPACE = r"  | \n|\n\n[\n ]|\n[\n ]\z"
 
 
 class Vocabulary(NamedTuple):
@@ -43,8 +51,14 @@ class Vocabulary(NamedTuple):
     added: dict[str, int]
 
 
-class Encoder(dict):
-    """Token ids of texts; the ids of each distinct piece are computed once per task."""
+class Encoder:
+    """Token ids of texts; those of each distinct word are computed once per task.
+
+    A piece never goes on past a space or line end that follows a letter or sign, so most texts can be
+    split there, which is much cheaper than splitting them into pieces. Texts with longer runs of white
+    space or with added tokens are split into pieces. Full stops and commas are set apart from the letter
+    before them, which leaves fewer distinct words.
+    """
 
     def __init__(self, ranks: bytes, added: dict[str, int]):
         import regex
@@ -59,35 +73,59 @@ class Encoder(dict):
         self.forget()
 
     def forget(self) -> None:
-        self.clear()
-        self.ids: list[list[int]] = []
-
-    def __missing__(self, piece: str) -> int:
-        self[piece] = at = len(self.ids)
-        self.ids.append([self.added[piece]] if piece in self.added else self.bpe.encode_ordinary(piece))
-        return at
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        self.known: dict[str, int] = {}
+        self.ids, self.ends = array("I", [END]), array("q", [0, 1])  # the end mark comes first
+
+    def _place(self, word: str) -> int:
+        """Where in ``ends`` the ids of ``word`` begin; -1 if its white space needs its neighbours."""
+        bare = word[1:] if word[:1] == BARE else f" {word}"
+        if bare[1:] and bare[1:].split() != [bare[1:]]:
+            return -1
+        return self._add([self.added[bare]] if bare in self.added else self.bpe.encode_ordinary(bare))
+
+    def _add(self, ids: list[int]) -> int:
+        self.ids.extend(ids)
+        self.ends.append(len(self.ids))
+        return len(self.ends) - 2
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        known, ids, ends, encode = self.known, self.ids, self.ends, self.bpe.encode_ordinary
+        for word in words:
+            if word not in known:
+                if word.isalpha():
+                    known[word] = len(ends) - 1
+                    ids.extend(encode(f" {word}"))
+                    ends.append(len(ids))
+                else:
+                    known[word] = self._place(word)
+        return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+
+    def _pieces(self, text: str) -> np.ndarray:
+        parts = [piece for i, part in enumerate(self.split(text)) for piece in ([part] if i % 2 else self.find(part))]
+        return np.array([self._add([self.added[p]] if p in self.added else self.bpe.encode_ordinary(p)) for p in parts], np.int64)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by ``END``, and where each text's begin (one more than texts)."""
-        self[""] = len(self.ids)
-        self.ids.append([END])
-        found, ends = [], [0]
-        for text in texts:
-            for i, part in enumerate(self.split(text)):
-                found += map(self.__getitem__, [part] if i % 2 else self.find(part))
-            found.append(self[""])
-            ends.append(len(found))
-        sizes = np.fromiter(map(len, self.ids), np.int64, len(self.ids))
-        starts = np.cumsum(sizes) - sizes
-        flat = np.fromiter((i for ids in self.ids for i in ids), np.uint32, int(sizes.sum()))
-        pieces = np.array(found, np.int64)
-        long = sizes[pieces]
-        before = np.cumsum(long) - long
-        ids = flat[np.repeat(starts[pieces] - before, long) + np.arange(int(long.sum()))]
-        bounds = np.append(before, long.sum())[ends]
-        if len(self.ids) > CACHED_PIECES:
+        if len(self.known) > KNOWN_WORDS:
             self.forget()
-        return ids, bounds
+        odd = pc.match_substring_regex(texts, ODD_SPACE)
+        for mark in (BARE, *self.added):
+            odd = pc.or_(odd, pc.match_substring(texts, mark))
+        plain = pc.replace_substring(pc.if_else(odd, "", texts), "\n", f" {BARE}\n")
+        lists = pc.split_pattern(pc.binary_join_element_wise(BARE, pc.replace_substring_regex(plain, "([a-z])([.,])", rf"\1 {BARE}\2"), ""), " ")
+        words = pc.list_flatten(lists).dictionary_encode()
+        bounds = np.cumsum(np.append(0, pc.list_value_length(lists)))
+        places = self._places(words.dictionary.to_pylist())[words.indices]
+        apart = odd.to_numpy(zero_copy_only=False)
+        apart[np.searchsorted(bounds, np.flatnonzero(places < 0), "right") - 1] = True
+        parts = [self._pieces(texts[i].as_py()) if apart[i] else places[a:b] for i, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False))]
+        found = np.concatenate([x for part in parts for x in (part, [0])] or [np.empty(0, np.int64)]).astype(np.int64)
+        bounds = np.cumsum([0] + [len(part) + 1 for part in parts])
+        ends = np.array(self.ends)
+        starts, sizes = ends[found], np.diff(ends)[found]
+        before = np.cumsum(sizes) - sizes
+        ids = np.array(self.ids)[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))]
+        return ids, np.append(before, sizes.sum())[bounds]
 
 
 def hilbert_key(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -113,6 +151,7 @@ def hilbert_key(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
     return key
 
 
+@cache
 def _directions() -> np.ndarray:
     return np.random.default_rng(7).standard_normal((1 << 16, DIMENSIONS)).astype(np.float32)
 
@@ -142,9 +181,9 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, length: int = 1024) -> DataFra
     def tokenized(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(*shipped.value)
         for frame in frames:
-            for at in range(0, len(frame), 500):
-                part = frame.iloc[at:at + 500]
-                ids, bounds = encoder.encode(part["text"].tolist())
+            for at in range(0, len(frame), BLOCK):
+                part = frame.iloc[at:at + BLOCK]
+                ids, bounds = encoder.encode(pa.array(part["text"], pa.string()))
                 whole = np.diff(bounds) // length * length
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"], "position": curve_positions(ids, bounds), "tokens": np.diff(bounds),
