@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle
@@ -23,6 +24,25 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function that stores tables as :func:`written` does, in a new folder that is deleted at the end of the block.
+
+    What leaves the block must not read them.
+    """
+    folder = workspace.run_dir(spark, name)
+
+    def kept(df: DataFrame, part: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{part}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{part}")
+
+    try:
+        yield kept
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once, its partitions and their row order kept in the checkpoint folder."""
     workspace.shared_root(df.sparkSession)
