@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-import string
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
 
-SPACED = r"[^\x20\x09-\x0D]+"
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def lower_ascii(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
-def word_hashes(text: Column) -> Column:
-    """A 64-bit hash of each word between white space; none for null."""
-    return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SPACED), 0), lambda w: F.xxhash64(w))
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word between white space, and where each text's begin (one more than texts); none for null."""
+    lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    words = pc.list_flatten(lists).dictionary_encode()
+    distinct = words.dictionary
+    sizes = np.diff(np.frombuffer(distinct.buffers()[1], np.int32, len(distinct) + 1)) if len(distinct) else np.empty(0, np.int64)
+    letters = np.frombuffer(distinct.buffers()[2] or b"", np.uint8, int(sizes.sum())).astype(np.uint64)
+    before = np.cumsum(sizes) - sizes
+    place = (np.arange(len(letters)) - np.repeat(before, sizes)).astype(np.uint64)
+    sums = np.append(np.uint64(0), np.cumsum(mixed(letters + (place + np.uint64(1)) * STEP)))
+    hashes = mixed(sums[before + sizes] - sums[before] + sizes.astype(np.uint64))
+    at = words.indices.to_numpy()
+    real = (sizes > 0)[at]  # white space at the ends of a text gives empty words
+    return hashes[at[real]], np.append(0, np.cumsum(real))[np.cumsum(np.append(0, pc.list_value_length(lists)))]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
