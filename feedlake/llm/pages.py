@@ -1,6 +1,6 @@
 """Extracting the main text of web pages with wrappers induced from pages of the same host.
 
-Some pages of each host are aligned pairwise by tree matching, from the roots down and in page
+The pages of each host are aligned pairwise by tree matching, from the roots down and in page
 order. A node whose text is the same in both pages of a pair speaks for template, one whose text
 differs for content. The counts of all pairs, summed over the host for each kind of node (its path
 of tags and classes), make the host's wrapper; where a host has too few pairs, those of all hosts
@@ -16,9 +16,10 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
+from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm.store import passing_tables, table, written
@@ -34,8 +35,8 @@ NEVER_WORDS = set("""ad ads advert advertisement banner breadcrumb breadcrumbs c
 menu modal nav navbar navigation newsletter notice popup promo related reply replies search share sharing sidebar social sponsored subscribe toolbar widget""".split())
 # Elements around the article, whose classes tell about the page.
 AROUND = set("html body main article".split())
-#: From so many different pages of a host its wrapper is learned.
-SAMPLE = 64
+#: Pages of a host are compared in parts of about so many.
+PART = 1000
 #: A wrapper trusts its own host's pairs from this many on.
 PAIRS = 3
 
@@ -60,6 +61,32 @@ class Node:
         self.children: list[Node] = []
 
 
+class Shape(NamedTuple):
+    """What is compared of an element: a hash stands for its texts, 0 for none."""
+
+    path: int
+    texts: int
+    children: list[Shape]
+
+
+def flattened(root: Node) -> tuple[list[int], list[int], list[int]]:
+    """Paths, hashes of texts and places of parents of all elements below ``root``, parents first."""
+    nodes, parents = [root], [-1]
+    for at, node in enumerate(nodes):  # grows on the way
+        nodes += node.children
+        parents += [at] * len(node.children)
+    texts = [int.from_bytes(blake2b("\n".join(n.texts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True) if n.texts else 0 for n in nodes]
+    return [n.path for n in nodes], texts, parents
+
+
+def shaped(paths: list[int], texts: list[int], parents: list[int]) -> list[Shape]:
+    """The tree that was flattened; its root comes first."""
+    shapes = [Shape(path, text, []) for path, text in zip(paths, texts, strict=True)]
+    for shape, parent in zip(shapes[1:], parents[1:], strict=True):
+        shapes[parent].children.append(shape)
+    return shapes
+
+
 def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
     """The tree of block elements and the blocks of text in page order, each with the element it stands in."""
     root = Node("page", "", None)
@@ -106,7 +133,7 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
     return root, blocks
 
 
-def aligned(xs: list[Node], ys: list[Node]) -> list[tuple[Node, Node]]:
+def aligned(xs: list[Shape], ys: list[Shape]) -> list[tuple[Shape, Shape]]:
     """Nodes of two lists that match in order: the n-th of a kind with the other list's n-th, as many as don't cross."""
     places, seen = defaultdict(list), defaultdict(int)
     for j, y in enumerate(ys):
@@ -130,7 +157,7 @@ def aligned(xs: list[Node], ys: list[Node]) -> list[tuple[Node, Node]]:
     return out
 
 
-def match(a: Node, b: Node) -> Iterator[tuple[Node, Node]]:
+def match(a: Shape, b: Shape) -> Iterator[tuple[Shape, Shape]]:
     """Pairs of matching nodes of two trees: the roots, and below each pair the children that match."""
     waiting = [(a, b)]
     while waiting:
@@ -143,37 +170,44 @@ def _host(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(F.lower(url), r"^[a-z]+://([^/:?#]+)", 1), F.lit(""))
 
 
-def wrappers(pages: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def wrappers(pages: DataFrame, part: int = PART) -> DataFrame:
     """``host, template``: hashes of the node paths that hold template on each host.
 
-    They are learned from ``sample`` different pages of a host, those with the smallest hashes.
+    They are learned from all different pages of a host. Each is compared with the next one by
+    hash; large hosts are dealt into parts of about ``part`` pages, whose counts are added up.
     """
+    def shapes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            flat = [flattened(parse(page)[0]) for page in frame["html"]]
+            yield pd.DataFrame({"host": frame["host"], "digest": frame["digest"], **{c: [f[i] for f in flat] for i, c in enumerate(["paths", "texts", "parents"])}})
+
     def compared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         group, digest, last = None, None, None
         for frame in frames:
             counts: dict[tuple[str, int], list[int]] = {}
-            for host, own, page in zip(frame["host"], frame["digest"], frame["html"], strict=True):
-                if (host, own) == (group, digest):
+            for host, dealt, own, *flat in zip(*[frame[c] for c in ["host", "part", "digest", "paths", "texts", "parents"]], strict=True):
+                if ((host, dealt), own) == (group, digest):
                     continue  # a copy tells nothing about what changes between pages
-                tree, blocks = parse(page)
-                for node, _ in blocks:
-                    counts.setdefault((host, node.path), [0, 0])
-                if host == group:
-                    for a, b in match(last, tree):
+                tree = shaped(*[x.tolist() for x in flat])
+                for node in tree:
+                    if node.texts:
+                        counts.setdefault((host, node.path), [0, 0])
+                if (host, dealt) == group:
+                    for a, b in match(last, tree[0]):
                         if a.texts or b.texts:
                             seen = counts.setdefault((host, b.path), [0, 0])
                             seen[0] += 1
                             seen[1] += a.texts == b.texts
-                group, digest, last = host, own, tree
+                group, digest, last = (host, dealt), own, tree[0]
             yield pd.DataFrame([(*k, *v) for k, v in counts.items()], columns=["host", "path", "pairs", "same"])
 
     hosts = pages.filter(F.col("html").isNotNull()).select(_host(F.col("url")).alias("host"), F.xxhash64("html").alias("digest"), "html")
     with passing_tables(pages.sparkSession, "wrappers") as kept:
-        rank = F.row_number().over(Window.partitionBy("host").orderBy("digest"))
-        # Written first, so that Spark can send a small table of pages to learn from to all pages.
-        chosen = kept(hosts.select("host", "digest").distinct().withColumn("rank", rank).filter(F.col("rank") <= sample).drop("rank"), "sample")
-        known = hosts.join(chosen, ["host", "digest"]).repartition("host").sortWithinPartitions("host", "digest").select("host", "digest", "html")
-        counts = kept(known.mapInPandas(compared, "host string, path long, pairs long, same long").groupBy("host", "path").agg(
+        known = kept(hosts.mapInPandas(shapes, "host string, digest long, paths array<long>, texts array<long>, parents array<int>"), "shapes")
+        parts = known.groupBy("host").agg(F.ceil(F.count_distinct("digest") / part).alias("parts"))
+        dealt = known.join(parts, "host").withColumn("part", F.pmod(F.xxhash64("digest"), "parts")).drop("parts")
+        dealt = dealt.repartition("host", "part").sortWithinPartitions("host", "part", "digest").select("host", "part", "digest", "paths", "texts", "parents")
+        counts = kept(dealt.mapInPandas(compared, "host string, path long, pairs long, same long").groupBy("host", "path").agg(
             F.sum("pairs").alias("pairs"), F.sum("same").alias("same")), "counts")
         every = counts.groupBy("path").agg(F.sum("pairs").alias("all_pairs"), F.sum("same").alias("all_same"))
         constant = F.when(F.col("pairs") >= PAIRS, F.col("same") * 2 > F.col("pairs")).otherwise(F.col("all_same") * 2 > F.col("all_pairs"))

@@ -1,5 +1,7 @@
 """Wrappers of made-up pages whose template shows only by comparison."""
 
+import pytest
+
 from feedlake.llm import pages
 
 
@@ -40,3 +42,13 @@ def test_long_lists_deep_trees_and_open_tags(spark):
     deep = [f"{'<div>' * 5_000}deep {i}{'</div>' * 5_000}<p>after {i}" for i in range(3)]
     assert texts(spark, deep, 1) == [f"deep {i}\nafter {i}" for i in range(3)]
     assert texts(spark, ["<a" * 200_000 + "><p>end</p>"], 1)[0].endswith("end")
+
+
+@pytest.mark.parametrize("part", [1000, 50])
+def test_wrappers_learn_from_every_page_of_a_host(spark, part):
+    """Made-up pages of one host: the motto changes on the hundred or so with the smallest hashes and is the same on twice as many others."""
+    page = lambda i, motto: f'<html><body><article><p class="story">Story {i}</p></article><div class="motto">{motto}</div></body></html>'
+    made = [(f"http://one.example/{i}", page(i, f"Motto {i}" if i < 200 else "Always the same"), i < 200) for i in range(600)]
+    rows = spark.createDataFrame(made, "url string, html string, changes boolean").filter("(xxhash64(html) < 0) = changes")
+    motto = next(n.path for n, text in pages.parse(made[0][1])[1] if text == "Motto 0")
+    assert [(r.host, r.template) for r in pages.wrappers(rows, part).collect()] == [("one.example", [motto])]
