@@ -5,7 +5,7 @@ import datetime as dt
 from feedlake.operators.flags import default_flags
 from feedlake.operators.graph import connected
 from feedlake.plans import store
-from feedlake.streaming import jobs
+from feedlake.streaming import jobs, polling
 from feedlake.workspace import unique_name
 
 
@@ -16,7 +16,7 @@ def test_streams_read_tables_stored_as_folders(spark, sf01, tmp_path):
 
 
 def test_ticks_are_long(spark, sf01):
-    assert jobs.poll_stream(spark, sf01, ticks=1).schema["tick"].dataType.simpleString() == "bigint"
+    assert polling.poll_stream(spark, sf01, ticks=1).schema["tick"].dataType.simpleString() == "bigint"
 
 
 def test_seeded_setting_has_the_time_of_the_run(spark):
