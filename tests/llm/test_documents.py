@@ -60,6 +60,15 @@ def test_near_copies(docs, texts):
         i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_shingles_are_shuffled_once(spark):
+    known = spark.createDataFrame([(1, 5, 10, [1, 2, 3]), (2, 5, 11, [2, 3, 4]), (3, 5, 10, [1, 2, 3])], "doc_id long, n long, total long, least array<long>")
+    classes = spark.createDataFrame([(5, 10, 0, 1), (5, 11, 0, 2)], "n long, total long, first long, class long")
+    regions = jaccard.regions(known, classes)
+    plan = regions._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(h#") == 1 and "Exchange hashpartitioning(doc_id#" not in plan
+    assert {tuple(r) for r in regions.collect()} == {(1, 5, 2), (1, 5, 3), (2, 5, 2), (2, 5, 3)}
+
+
 def test_regions_find_every_link_of_dense_groups():
     """Sets around a few centres at all distances, so that regions, windows and pivots matter."""
     rng = np.random.default_rng(2)
