@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm.shingles import STEP, flat, hashed_words, mixed, run_hashes
-from feedlake.llm.store import passing_tables, table, written
+from feedlake.llm.store import joined_documents, passing_tables, table, written
 
 WINDOW = 50
 
@@ -95,7 +95,7 @@ def single_windows(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame
             yield pa.RecordBatch.from_arrays([pa.array(whole[found[real]].view(np.int64)), batch["doc_id"].take(pa.array(row[real])), pa.array(at[real].astype(np.int32))],
                                              ["window", "doc_id", "start"])
 
-    return docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(each, "window long, doc_id long, start int")
+    return joined_documents(docs.select("doc_id", "text"), wanted).mapInArrow(each, "window long, doc_id long, start int")
 
 
 def repeated_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -140,7 +140,7 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFram
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())],
                                              ["doc_id", "n_words", "n_removed", "text"])
 
-    return docs.select("doc_id", "text").join(repeated_words(docs, window), "doc_id", "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
+    return joined_documents(docs.select("doc_id", "text"), repeated_words(docs, window), "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
 
 
 def unrepeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

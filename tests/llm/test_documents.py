@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from feedlake.llm import contamination, jaccard, licenses, lines, packing, passages
+from feedlake.llm.store import joined_documents
 
 SCHEMA = "doc_id long, text string, spans string, n int"  # the last two clash with names that operators use inside
 
@@ -100,6 +101,19 @@ def test_repeated_passages_of_neighbouring_rows(spark):
     assert {r.doc_id: r.n_removed for r in got.collect()} == {0: 0, 1: 50, 2: 50, 3: 50}
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_joined_documents(spark, how):
+    """Only documents that have a match are shuffled, and the rows are those of a plain join."""
+    docs = spark.createDataFrame([(i % 900 - 50, f"text {i}", i) for i in range(1000)] + [(None, "no id", 0)], "doc_id long, text string, bits int")
+    rows = spark.createDataFrame([(i * 30, i) for i in range(-3, 40)] + [(60, 7), (None, 1)], "doc_id int, n int")
+    got = joined_documents(docs, rows, how)
+    want = docs.join(rows, "doc_id", how)
+    assert got.columns == want.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    shuffled = joined_documents(docs, rows.hint("merge"), how)._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(doc_id#")
+    assert len(shuffled) == 2 and "getbit" in shuffled[1]
+
+
 def test_benchmark_matches(spark, docs, texts):
     items = {"a": " ".join(words(texts[6])[5:40]), "b": texts[8], "short": "Three word, TEXT", "none": None, "empty": "..."}
     bench = spark.createDataFrame(list(items.items()), "item_id string, text string")
