@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm.store import checkpointed, table
+from feedlake.llm.store import checkpointed, joined_documents, table
 
 LETTERS = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 find_words = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+").findall
@@ -148,7 +148,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, b
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """``docs`` without the documents that hold ``window`` consecutive words of a benchmark item; columns unchanged."""
     hit = checkpointed(benchmark_matches(docs, benchmark, window).filter(F.size("matches") > 0).select("doc_id").distinct())
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    return joined_documents(docs, hit, "left_anti").select(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -135,6 +135,13 @@ def test_benchmark_matches(spark, docs, texts):
     assert {r.doc_id for r in kept.collect()} == {i for i, (_, hit) in want.items() if not hit}
 
 
+def test_clean_documents_are_not_shuffled(spark, docs, texts):
+    """Only documents that may hold a benchmark passage take part in the join that removes them."""
+    bench = spark.createDataFrame([("a", texts[6])], "item_id string, text string")
+    plan = contamination.without_benchmark(docs, bench)._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan and "getbit" in plan
+
+
 def test_packing_is_a_round_trip(spark, docs, texts):
     from tokenizers import Tokenizer
 
