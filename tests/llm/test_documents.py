@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from feedlake.llm import contamination, jaccard, licenses, lines, packing, passages
-from feedlake.llm.store import joined_documents
+from feedlake.llm.store import joined_documents, shared
 
 SCHEMA = "doc_id long, text string, spans string, n int"  # the last two clash with names that operators use inside
 
@@ -232,6 +232,23 @@ def test_repeated_lines_of_very_many_words(spark):
     assert {r.doc_id: r.n_removed for r in got.collect()} == {1: 0, 2: 1, 3: 1}
 
 
+def test_keys_of_long_lines_meet_only_in_near_copies(spark):
+    """Made-up lines around the length from which other keys are taken: copies share a key, lines with a pair of words in common do not."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    base = [word() for _ in range(lines.LONG + 10)]
+    near = [w for i, w in enumerate(base) if i % 6]  # under LONG words
+    others = [[word() for _ in range(300)] + ["rare", "pair"] for _ in range(20)]
+    docs = spark.createDataFrame([(i, " ".join(m)) for i, m in enumerate([base, near, *others])], "doc_id long, text string")
+    kinds = shared(spark, lines.character_kinds())
+    same = {r["at"].doc_id: r.same for r in lines.described(docs, kinds).collect()}
+    held = {}
+    for r in lines.keyed(docs, kinds, 0.8).collect():
+        held.setdefault(r.key, set()).add(r.same)
+    assert {frozenset(h) for h in held.values() if len(h) > 1} == {frozenset((same[0], same[1]))}
+    assert [r.doc_id for r in lines.without_repeated_lines(docs).filter("n_removed > 0").collect()] == [1]
+
+
 @pytest.mark.parametrize("operator", [jaccard.jaccard_components, passages.without_repeated_passages, lines.without_repeated_lines, licenses.detect,
                                       lambda d: packing.pack(d, packing.read_vocabulary())])
 def test_empty_table(docs, operator):
